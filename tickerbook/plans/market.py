@@ -91,3 +91,82 @@ def project_prices(bars: DataFrame) -> DataFrame:
         bar_day("bar_time").alias("date"),
         "open", "high", "low", "close", "volume",
     )
+
+
+# ------------------------------------------------------------ corporate actions
+
+def corporate_actions(feed: DataFrame) -> DataFrame:
+    """Dividends and splits per symbol, ex-date and type, with descriptive notes.
+
+    A key landed by several fetches keeps the latest fetch's row (nulls
+    included); within one fetch the larger value wins, nulls last.
+    """
+    typed = feed.select(
+        sym.canonical_symbol("symbol").alias("symbol"), F.col("ex_date").alias("action_date"),
+        F.when(F.col("feed") == "dividends", F.lit("dividend")).when(F.col("feed") == "splits", F.lit("split"))
+         .alias("action_type"),
+        to_decimal(F.col("value"), "decimal(14,4)").alias("value"), "fetched_at",
+    ).filter(F.col("symbol").isNotNull() & F.col("action_type").isNotNull())
+    order = F.struct(F.col("fetched_at"), F.col("value").isNotNull(), F.col("value"))
+    won = typed.groupBy("symbol", "action_date", "action_type").agg(F.max_by("value", order).alias("value"))
+    v4 = F.col("value").cast("string")  # decimal(14,4) prints exactly four decimals
+    notes = (F.when(F.col("value").isNull(), F.lit(None).cast("string"))
+             .when(F.col("action_type") == "dividend", F.concat(F.lit("Dividend ₹"), v4, F.lit(" per share")))
+             .otherwise(F.concat(F.lit("Stock split ratio "), v4)))
+    return won.select("symbol", "action_date", "action_type", "value", notes.alias("notes"))
+
+
+# ------------------------------------------------------------ earnings and estimates
+
+EPS = "decimal(12,4)"
+
+
+def _finite_decimal(c: str, dtype: str = EPS):
+    return c, to_decimal(F.col(c), dtype)
+
+
+def earnings_history(reports: DataFrame) -> DataFrame:
+    """Reported versus estimated EPS per symbol and quarter end; latest fetch wins."""
+    qe = F.trim(F.col("quarter_end"))
+    usable = reports.filter(qe.isNotNull() & (qe != "") & (qe != "None"))
+    typed = usable.select(sym.canonical_symbol("symbol").alias("symbol"),
+                          F.try_to_date(F.substring(qe, 1, 10), "yyyy-MM-dd").alias("quarter_end"),
+                          *[to_decimal(F.col(c), EPS).alias(c) for c in ("eps_actual", "eps_estimate",
+                                                                         "eps_difference", "surprise_pct")],
+                          "fetched_at").filter(F.col("quarter_end").isNotNull() & F.col("symbol").isNotNull())
+    cols = ["eps_actual", "eps_estimate", "eps_difference", "surprise_pct"]
+    order = F.struct(F.col("fetched_at"), F.col("eps_actual").isNotNull(), F.col("eps_actual"))
+    won = typed.groupBy("symbol", "quarter_end").agg(F.max_by(F.struct(*cols), order).alias("v"))
+    return won.select("symbol", "quarter_end", *[F.col("v." + c).alias(c) for c in cols])
+
+
+def _snapshot_pick(snaps: DataFrame, cols: list, winner: str) -> DataFrame:
+    """One row per symbol, snapshot date and period code: the largest `winner` (nulls lose)."""
+    names = [n for n, _ in cols]
+    typed = snaps.select(sym.canonical_symbol("symbol").alias("symbol"), "snapshot_date", "period_code",
+                         *[e.alias(n) for n, e in cols]).filter(F.col("symbol").isNotNull())
+    order = F.struct(F.col(winner).isNotNull(), F.col(winner), *[F.col(n) for n in names])
+    won = typed.groupBy("symbol", "snapshot_date", "period_code").agg(F.max_by(F.struct(*names), order).alias("v"))
+    return won.select("symbol", "snapshot_date", "period_code", *[F.col("v." + n).alias(n) for n in names])
+
+
+def _trunc_int(c: str):
+    x = finite_or_null(F.col(c))
+    return c, F.when(x.isNotNull(), F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x))).try_cast("int")
+
+
+def eps_estimates(snaps: DataFrame) -> DataFrame:
+    cols = [_finite_decimal(c) for c in ("avg_eps", "low_eps", "high_eps", "year_ago_eps")] + \
+           [_trunc_int("analyst_count"), _finite_decimal("growth_pct")]
+    return _snapshot_pick(snaps, cols, "avg_eps")
+
+
+def eps_trend(snaps: DataFrame) -> DataFrame:
+    cols = [_finite_decimal(c) for c in ("current_est", "seven_days_ago", "thirty_days_ago", "sixty_days_ago",
+                                         "ninety_days_ago")]
+    return _snapshot_pick(snaps, cols, "current_est")
+
+
+def eps_revisions(snaps: DataFrame) -> DataFrame:
+    cols = [_trunc_int(c) for c in ("up_last_7d", "up_last_30d", "down_last_7d", "down_last_30d")]
+    return _snapshot_pick(snaps, cols, "up_last_30d")

@@ -110,6 +110,16 @@ def _as_of(as_of):
     return as_of if as_of is not None else _dt.date.today()
 
 
+def date_lit(as_of):
+    """`as_of` (date, datetime, ISO text or Column; today when None) as a date column."""
+    a = _as_of(as_of)
+    if hasattr(a, "_jc"):
+        return a.cast("date")
+    if isinstance(a, (_dt.date, _dt.datetime)):
+        a = a.isoformat()
+    return F.lit(str(a)[:10]).cast("date")
+
+
 def alias_table(spark: SparkSession, measures) -> DataFrame:
     rows = [(label, col, prio, mode) for col, labels, mode, _ in measures for prio, label in enumerate(labels)]
     return spark.createDataFrame(rows, "label string, measure string, priority int, mode string")
@@ -278,41 +288,19 @@ def melt_financials(pl: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- breakdown items
 
-def _page_headers(pages: DataFrame, facts=None) -> DataFrame:
-    cells = pg.statement_cells(pages, facts).select("page_id", "section", "col_idx", "header").distinct()
-    return cells.join(pg.chosen_pages(pages), "page_id")
-
+def object_schedule_cells(payloads: DataFrame) -> DataFrame:
+    """Schedule cells that name their period, with the symbol in canonical form.
 
-def positioned_schedule_cells(payloads: DataFrame, pages: DataFrame, facts=None) -> DataFrame:
-    """Schedule cells with a `header`: the period key, or for markup payloads the header
-    at the same position on the chosen page fetched last at or before the payload
-    (else the first one after it)."""
-    cells = schedule_cells(payloads).withColumn("symbol", canonical_symbol("symbol"))
-    obj = cells.filter(F.col("col_idx").isNull()).withColumn("header", F.col("period"))
-    pos = cells.filter(F.col("col_idx").isNotNull())
-    events_p = pos.select("payload_id", "symbol", "is_consolidated", F.col("statement").alias("section"),
-                          "fetched_at").distinct().withColumn("page_id", F.lit(None).cast("bigint"))
-    events_g = pg.chosen_pages(pages).select(
-        F.lit(None).cast("bigint").alias("payload_id"), "symbol", "is_consolidated", "fetched_at", "page_id")
-    sections = F.explode(F.array(*[F.lit(s) for s in SCHEDULE_PARENTS]))
-    events_g = events_g.select("*", sections.alias("section"))
-    ev = events_p.unionByName(events_g)
-    part = Window.partitionBy("symbol", "is_consolidated", "section").orderBy(
-        "fetched_at", F.col("payload_id").isNotNull(), "page_id", "payload_id")
-    before = F.last("page_id", ignorenulls=True).over(part.rowsBetween(Window.unboundedPreceding, 0))
-    after = F.first("page_id", ignorenulls=True).over(part.rowsBetween(0, Window.unboundedFollowing))
-    pick = ev.withColumn("src_page", F.coalesce(before, after)).filter(F.col("payload_id").isNotNull()) \
-             .select("payload_id", "src_page")
-    heads = _page_headers(pages, facts).select(F.col("page_id").alias("src_page"), "section", "col_idx", "header")
-    pos = pos.join(pick, "payload_id", "left").join(
-        heads, (pos.statement == heads.section) & (F.col("src_page") == heads.src_page) & (pos.col_idx == heads.col_idx),
-        "left").drop(heads.src_page).drop(heads.col_idx).drop("section", "src_page")
-    return obj.unionByName(pos.select(*obj.columns))
+    Markup payloads carry no period keys, so they cannot be placed on a period
+    and are left out here (they stay visible through `schedule_cells`).
+    """
+    return schedule_cells(payloads).filter(F.col("period").isNotNull()) \
+        .withColumn("symbol", canonical_symbol("symbol")).withColumn("header", F.col("period"))
 
 
 def statement_items(payloads: DataFrame, pages: DataFrame, as_of=None, facts=None) -> DataFrame:
     """The four breakdown item tables as one long table keyed by statement."""
-    cells = positioned_schedule_cells(payloads, pages, facts)
+    cells = object_schedule_cells(payloads)
     keep = None
     for st, parents in SCHEDULE_PARENTS.items():
         cond = (F.col("statement") == st) & F.col("parent_label").isin(*parents)
@@ -336,7 +324,7 @@ def extra_metrics(pages: DataFrame, payloads: DataFrame, facts=None) -> DataFram
     aliases = F.broadcast(alias_table(spark, QUARTERLY_MEASURES).select("label"))
     cells = resolved(quarterly_cells(pages, facts), "quarters", None)
     unmapped = cells.join(aliases, "label", "left_anti").filter(F.col("label") != "")
-    sched = positioned_schedule_cells(payloads, pages, facts).filter(F.col("statement") == "quarters")
+    sched = object_schedule_cells(payloads).filter(F.col("statement") == "quarters")
     sched = sched.withColumn("period_end", month_year_end("header")).filter(F.col("period_end").isNotNull()) \
                  .withColumnRenamed("parent_label", "label")
     with_sched = unmapped.select("symbol", "is_consolidated", "label").distinct() \
@@ -389,8 +377,68 @@ def growth_metrics(pages: DataFrame, as_of=None, facts=None) -> DataFrame:
                                               F.when(F.col("slot") == c, F.col("row_idx"))).alias(c)
                                      for c in GROWTH_COLUMNS])
     out = latest.select("symbol").join(wide, "symbol", "left")
-    typed = out.select("symbol", F.lit(_as_of(as_of).isoformat()[:10] if not hasattr(as_of, "_jc") else as_of)
-                       .cast("date").alias("as_of_date"),
+    typed = out.select("symbol", date_lit(as_of).alias("as_of_date"),
                        *[numeric.percent(c, GROWTH_TYPES[c]).alias(c) for c in GROWTH_COLUMNS])
     pct, _ = completeness(GROWTH_COLUMNS, 2)
     return typed.withColumn("completeness_pct", pct)
+
+
+# ------------------------------------------------------------ missing values
+
+def _null_cells(df: DataFrame, table: str, measures: list[str], period_col: str = "period_end",
+                consolidated: bool = True) -> DataFrame:
+    cons = F.col("is_consolidated") if consolidated else F.lit(None).cast("boolean")
+    long = df.select("symbol", F.col(period_col).alias("period_end"), cons.alias("is_consolidated"),
+                     *[F.col(m).cast("double").alias(m) for m in measures]) \
+             .unpivot(["symbol", "period_end", "is_consolidated"], measures, "field", "value")
+    return long.filter(F.col("value").isNull() | F.isnan("value")).select(
+        F.lit(table).alias("table_name"), "symbol", "period_end", "is_consolidated",
+        F.lit("null_cell").alias("kind"), "field")
+
+
+def _absent_rows(pages: DataFrame, facts, section: str, table: str, measures, consolidated: bool) -> DataFrame:
+    """Per period of the winning page: measures none of whose aliases is a row of the page table."""
+    spark = pages.sparkSession
+    cells = chosen_section_cells(pages, section, facts)
+    present = cells.join(F.broadcast(alias_table(spark, measures)), "label").select("page_id", "measure").distinct()
+    periods = resolved(cells, section, None).select("page_id", "symbol", "is_consolidated", "period_end",
+                                                    "fetched_at").distinct()
+    key = ["symbol", "period_end"] + (["is_consolidated"] if consolidated else [])
+    winners = periods.groupBy(*key).agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
+    names = spark.createDataFrame([(m[0],) for m in measures], "measure string")
+    expected = winners.crossJoin(F.broadcast(names))
+    absent = expected.join(present, ["page_id", "measure"], "left_anti")
+    cons = F.col("is_consolidated") if consolidated else F.lit(None).cast("boolean")
+    return absent.select(F.lit(table).alias("table_name"), "symbol", "period_end", cons.alias("is_consolidated"),
+                         F.lit("absent_row").alias("kind"), F.col("measure").alias("field"))
+
+
+def missing_value_report(pages: DataFrame, payloads: DataFrame, action_feed: DataFrame, as_of=None) -> DataFrame:
+    """Every null measure or item cell by period, plus absent balance-sheet and shareholding rows."""
+    from tickerbook.plans.market import corporate_actions
+    facts = pg.page_facts(pages, ("cell", "growth"))
+    parts = [
+        _null_cells(profit_loss(pages, as_of, facts), "profit_loss", [m[0] for m in PROFIT_LOSS_MEASURES]),
+        _null_cells(balance_sheet(pages, facts), "balance_sheet", [m[0] for m in BALANCE_SHEET_MEASURES]),
+        _null_cells(cash_flow(pages, payloads, as_of, facts), "cash_flow", [m[0] for m in CASH_FLOW_MEASURES]),
+        _null_cells(quarterly_results(pages, facts), "quarterly_results", [m[0] for m in QUARTERLY_MEASURES]),
+        _null_cells(shareholding(pages, facts), "shareholding", [m[0] for m in SHAREHOLDING_MEASURES],
+                    consolidated=False),
+        _null_cells(growth_metrics(pages, as_of, facts), "growth_metrics", GROWTH_COLUMNS, "as_of_date",
+                    consolidated=False),
+        _absent_rows(pages, facts, "balance-sheet", "balance_sheet", BALANCE_SHEET_MEASURES, True),
+        _absent_rows(pages, facts, "shareholding", "shareholding", SHAREHOLDING_MEASURES, False),
+    ]
+    items = statement_items(payloads, pages, as_of, facts).filter(F.col("value").isNull()).select(
+        F.element_at(F.create_map(*[x for k, v in ITEM_TABLES.items() for x in (F.lit(k), F.lit(v))]),
+                     F.col("statement")).alias("table_name"),
+        "symbol", "period_end", "is_consolidated", F.lit("null_cell").alias("kind"),
+        F.concat_ws(" / ", "parent_label", "item_label").alias("field"))
+    actions = corporate_actions(action_feed).filter(F.col("value").isNull()).select(
+        F.lit("corporate_actions").alias("table_name"), "symbol", F.col("action_date").alias("period_end"),
+        F.lit(None).cast("boolean").alias("is_consolidated"), F.lit("null_cell").alias("kind"),
+        F.lit("value").alias("field"))
+    out = parts[0]
+    for p in parts[1:] + [items, actions]:
+        out = out.unionByName(p)
+    return out.distinct()

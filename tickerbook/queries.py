@@ -1,23 +1,72 @@
-"""Named queries over a folder of landed tables.
+"""Named jobs over a folder of landed tables.
 
 Each function takes a session and the folder holding the landed Parquet tables
-and returns the query's DataFrame; parameters that a query needs (such as the
-`as_of` date) have documented defaults and can be passed by keyword.
+and returns the job's DataFrame.  Parameters a job needs (a reporting date, a
+page size, a threshold) have documented defaults and can be passed by keyword.
+
+Load jobs also publish their table when a warehouse is known: the `store`
+argument, else the session's `spark.tickerbook.warehouse`, else
+`<spark.checkpoint.dir>/warehouse`.  Publishing applies the table's merge rule
+(overwrite, insert-if-absent, patch or append-on-change), adds stub companies
+for unknown symbols first, and returns the stored table.  Without a warehouse
+the job is a pure query.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerbook.operators import indicators as ind
-from tickerbook.plans import market, reads
+from tickerbook.plans import companies, documents, macro, market, quality, reads, research, retrieval
+from tickerbook.plans import statements as st
+from tickerbook.plans.store import TableStore, store_for
+from tickerbook.sources import pages as pg
 from tickerbook.sources.landing import Landing
+from tickerbook.sources.payloads import schedule_cells
+
+# Reporting date used when a job is not given one: the last day of the landed fetch year.
+DEFAULT_AS_OF = _dt.date(2024, 12, 31)
 
 
 def _land(spark: SparkSession, root: str) -> Landing:
     return Landing(spark, root)
 
 
+def _store(spark: SparkSession, root: str, store: str | None) -> TableStore | None:
+    """The warehouse for tables loaded from `root` (one namespace per landing folder)."""
+    s = store_for(spark, store)
+    if s is None:
+        return None
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return TableStore(spark, f"{s.root}/{tag}")
+
+
+def _stub_unknown(ts: TableStore, facts: DataFrame) -> None:
+    """Add `(symbol, NSE)` company rows for fact symbols the company table lacks."""
+    known = ts.read("stocks")
+    if known is None:
+        known = facts.sparkSession.createDataFrame([], "symbol string")
+    stubs = quality.ensure_symbols(known, [facts])
+    ts.patch("stocks", stubs, ["symbol"], [F.lit(0)], always=("exchange",))
+
+
+def _publish(spark, root, store, name, df, rule, keys, order=None, facts=True):
+    ts = _store(spark, root, store)
+    if ts is None:
+        return df
+    if facts:
+        _stub_unknown(ts, df)
+    if rule == "overwrite":
+        return ts.overwrite(name, df, keys, order=order)
+    if rule == "insert_new":
+        return ts.insert_new(name, df, keys, order=order)
+    raise ValueError(rule)
+
+
 # ------------------------------------------------------------------ market data
 
 def normalize_symbols(spark: SparkSession, root: str) -> DataFrame:
@@ -25,62 +74,558 @@ def normalize_symbols(spark: SparkSession, root: str) -> DataFrame:
     return market.normalize_symbols(t.price_bars.select("symbol"), t.action_feed.select("symbol"))
 
 
-def load_price_daily(spark: SparkSession, root: str) -> DataFrame:
+def price_daily(spark: SparkSession, root: str) -> DataFrame:
     return market.load_price_daily(_land(spark, root).price_bars)
 
 
+def load_price_daily(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The daily price table; published with insert-if-absent so a stored day is never restated."""
+    return _publish(spark, root, store, "price_daily", price_daily(spark, root), "insert_new", ["symbol", "date"])
+
+
 def project_prices(spark: SparkSession, root: str) -> DataFrame:
     return market.project_prices(_land(spark, root).price_bars)
 
 
 def sma_50_200(spark: SparkSession, root: str) -> DataFrame:
-    return ind.sma_50_200(load_price_daily(spark, root))
+    return ind.sma_50_200(price_daily(spark, root))
 
 
 def bollinger_bands(spark: SparkSession, root: str) -> DataFrame:
-    return ind.bollinger_bands(load_price_daily(spark, root))
+    return ind.bollinger_bands(price_daily(spark, root))
 
 
 def average_true_range(spark: SparkSession, root: str) -> DataFrame:
-    return ind.average_true_range(load_price_daily(spark, root))
+    return ind.average_true_range(price_daily(spark, root))
 
 
 def rolling_vwap(spark: SparkSession, root: str) -> DataFrame:
-    return ind.rolling_vwap(load_price_daily(spark, root))
+    return ind.rolling_vwap(price_daily(spark, root))
 
 
 def on_balance_volume(spark: SparkSession, root: str) -> DataFrame:
-    return ind.on_balance_volume(load_price_daily(spark, root))
+    return ind.on_balance_volume(price_daily(spark, root))
 
 
 def ema_21(spark: SparkSession, root: str) -> DataFrame:
-    return ind.ema_21(load_price_daily(spark, root))
+    return ind.ema_21(price_daily(spark, root))
 
 
 def macd(spark: SparkSession, root: str) -> DataFrame:
-    return ind.macd(load_price_daily(spark, root))
+    return ind.macd(price_daily(spark, root))
 
 
 def rsi_14(spark: SparkSession, root: str) -> DataFrame:
-    return ind.rsi_14(load_price_daily(spark, root))
+    return ind.rsi_14(price_daily(spark, root))
 
 
 def adx_14(spark: SparkSession, root: str) -> DataFrame:
-    return ind.adx_14(load_price_daily(spark, root))
+    return ind.adx_14(price_daily(spark, root))
 
 
 def supertrend(spark: SparkSession, root: str) -> DataFrame:
-    return ind.supertrend(load_price_daily(spark, root))
+    return ind.supertrend(price_daily(spark, root))
+
+
+def technical_indicators(spark: SparkSession, root: str) -> DataFrame:
+    return ind.technical_indicators(price_daily(spark, root))
+
 
+def load_technical_indicators(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Sixteen indicators per symbol and day; published (declared decimals) with overwrite per key."""
+    out = technical_indicators(spark, root)
+    ts = _store(spark, root, store)
+    if ts is not None:
+        _stub_unknown(ts, out)
+        ts.overwrite("technical_indicators", ind.to_stored_types(out), ["symbol", "date"])
+    return out
 
-def load_technical_indicators(spark: SparkSession, root: str) -> DataFrame:
-    return ind.technical_indicators(load_price_daily(spark, root))
+
+def refresh_indicators(spark: SparkSession, root: str, cutoff=None, years: int = 5) -> DataFrame:
+    """Indicators of the symbols a new bar batch extends, over their trailing `years` of history."""
+    from tickerbook.streaming.prices import refresh_after_batch
+    bars = _land(spark, root).price_bars
+    cut = F.lit(str(cutoff) if cutoff is not None else "2024-07-01 00:00:00").cast("timestamp")
+    stored = market.load_price_daily(bars.filter(F.col("fetched_at") < cut))
+    batch = bars.filter(F.col("fetched_at") >= cut)
+    return refresh_after_batch(stored, batch, years)
 
 
 def latest_indicators_all_symbols(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
-    return reads.latest_indicators(load_technical_indicators(spark, root), n)
+    return reads.latest_indicators(technical_indicators(spark, root), n)
 
 
 def read_price_window(spark: SparkSession, root: str, from_date=None, to_date=None, limit=None,
                       offset=0) -> DataFrame:
-    return reads.read_price_window(load_price_daily(spark, root), from_date, to_date, limit, offset)
+    return reads.read_price_window(price_daily(spark, root), from_date, to_date, limit, offset)
+
+
+def corporate_actions(spark: SparkSession, root: str) -> DataFrame:
+    return market.corporate_actions(_land(spark, root).action_feed)
+
+
+def load_corporate_actions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _publish(spark, root, store, "corporate_actions", corporate_actions(spark, root), "overwrite",
+                    ["symbol", "action_date", "action_type"])
+
+
+def earnings_history(spark: SparkSession, root: str) -> DataFrame:
+    return market.earnings_history(_land(spark, root).earnings_reports)
+
+
+def load_earnings_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _publish(spark, root, store, "earnings_history", earnings_history(spark, root), "overwrite",
+                    ["symbol", "quarter_end"])
+
+
+def eps_estimates(spark: SparkSession, root: str) -> DataFrame:
+    return market.eps_estimates(_land(spark, root).eps_snapshots)
+
+
+def load_eps_estimates(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _publish(spark, root, store, "earnings_estimates", eps_estimates(spark, root), "overwrite",
+                    ["symbol", "snapshot_date", "period_code"])
+
+
+def load_eps_trend(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    out = market.eps_trend(_land(spark, root).eps_snapshots)
+    return _publish(spark, root, store, "eps_trend", out, "overwrite", ["symbol", "snapshot_date", "period_code"])
+
+
+def load_eps_revisions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    out = market.eps_revisions(_land(spark, root).eps_snapshots)
+    return _publish(spark, root, store, "eps_revisions", out, "overwrite", ["symbol", "snapshot_date", "period_code"])
+
+
+# ------------------------------------------------------------------ macro
+
+def market_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return macro.market_snapshot(_land(spark, root).market_feed)
+
+
+def load_market_snapshot(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Index and forex/commodity snapshots; each table published insert-if-absent."""
+    snap = market_snapshot(spark, root)
+    ts = _store(spark, root, store)
+    if ts is None:
+        return snap
+    keys = ["snapshot_date", "instrument"]
+    out = None
+    for table in (macro.MARKET_INDICES, macro.FOREX_COMMODITIES):
+        part = ts.insert_new(table, snap.filter(F.col("table_name") == table).drop("table_name"), keys)
+        part = part.select(F.lit(table).alias("table_name"), *part.columns)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def load_policy_rates(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    rows = macro.policy_rate_rows(_land(spark, root).macro_payloads)
+    ts = _store(spark, root, store)
+    if ts is None:
+        return macro.policy_rates(_land(spark, root).macro_payloads)
+    return ts.append_on_change("policy_rates", rows, "effective_date", "repo_rate")
+
+
+def load_macro_indicators(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    out = macro.macro_indicators(_land(spark, root).macro_payloads)
+    return _publish(spark, root, store, "macro_indicators", out, "insert_new",
+                    ["snapshot_date", "indicator_name", "year_key"], facts=False)
+
+
+def read_market_series(spark: SparkSession, root: str, index_name=None, limit=None, offset=0) -> DataFrame:
+    snap = market_snapshot(spark, root).filter(F.col("table_name") == macro.MARKET_INDICES)
+    return reads.read_market_series(snap, index_name, limit, offset)
+
+
+# ------------------------------------------------------------------ company pages
+
+def _facts(spark: SparkSession, root: str) -> DataFrame:
+    return pg.page_facts(_land(spark, root).company_pages)
+
+
+def extract_statement_cells(spark: SparkSession, root: str) -> DataFrame:
+    return pg.statement_cells(_land(spark, root).company_pages)
+
+
+def extract_schedule_cells(spark: SparkSession, root: str) -> DataFrame:
+    return schedule_cells(_land(spark, root).schedule_payloads)
+
+
+def extract_company_profile(spark: SparkSession, root: str) -> DataFrame:
+    return pg.company_profile(_land(spark, root).company_pages)
+
+
+def extract_growth_cells(spark: SparkSession, root: str) -> DataFrame:
+    return pg.growth_cells(_land(spark, root).company_pages)
+
+
+def extract_company_ids(spark: SparkSession, root: str) -> DataFrame:
+    return pg.company_ids(_land(spark, root).company_pages)
+
+
+def select_page_variant(spark: SparkSession, root: str) -> DataFrame:
+    return pg.select_page_variant(_land(spark, root).company_pages)
+
+
+def resolve_company(spark: SparkSession, root: str) -> DataFrame:
+    t = _land(spark, root)
+    return companies.resolve_company(t.company_pages, t.search_hits)
+
+
+def resolve_quote_symbol(spark: SparkSession, root: str) -> DataFrame:
+    t = _land(spark, root)
+    return companies.resolve_quote_symbol(t.company_pages, t.price_bars, t.search_hits)
+
+
+def resolve_periods(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from tickerbook.functions.periods import period_end, period_type
+    cells = extract_statement_cells(spark, root).select("page_id", "section", "header").distinct()
+    out = cells.select("page_id", "section", "header",
+                       period_end("header", "section", as_of).alias("period_end"),
+                       period_type("header", "section").alias("period_type"))
+    return out.filter(F.col("period_end").isNotNull())
+
+
+def clean_numeric_cells(spark: SparkSession, root: str) -> DataFrame:
+    from tickerbook.functions import numeric
+    cells = extract_statement_cells(spark, root)
+    return cells.select("page_id", "section", "label", "col_idx", numeric.amount("raw").alias("amount"),
+                        numeric.percent("raw").alias("percent"), numeric.count("raw").alias("count"))
+
+
+def company_master(spark: SparkSession, root: str) -> DataFrame:
+    t = _land(spark, root)
+    return companies.company_master(t.company_pages, t.search_hits)
+
+
+def load_company_master(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The company table, patched: a null never overwrites a stored value."""
+    out = company_master(spark, root)
+    ts = _store(spark, root, store)
+    if ts is None:
+        return out
+    return ts.patch("stocks", out, ["symbol"], ["updated_at"], always=("exchange", "currency"),
+                    keep_first=("created_at",))
+
+
+# ------------------------------------------------------------------ statements
+
+def profit_loss(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return st.profit_loss(_land(spark, root).company_pages, as_of)
+
+
+def load_profit_loss(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    return _publish(spark, root, store, "profit_loss", profit_loss(spark, root, as_of), "overwrite", st.KEY)
+
+
+def balance_sheet(spark: SparkSession, root: str) -> DataFrame:
+    return st.balance_sheet(_land(spark, root).company_pages)
+
+
+def load_balance_sheet(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _publish(spark, root, store, "balance_sheet", balance_sheet(spark, root), "overwrite", st.KEY)
+
+
+def derive_net_debt(spark: SparkSession, root: str) -> DataFrame:
+    bs = st.derive_net_debt(st.balance_sheet_reported(_land(spark, root).company_pages))
+    return bs.select("symbol", "period_end", "is_consolidated", "borrowings", "cash_equivalents", "net_debt", "derived")
+
+
+def cash_flow(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _land(spark, root)
+    return st.cash_flow(t.company_pages, t.schedule_payloads, as_of)
+
+
+def load_cash_flow(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    return _publish(spark, root, store, "cash_flow", cash_flow(spark, root, as_of), "overwrite", st.KEY)
+
+
+def backfill_capex(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _land(spark, root)
+    cf = st.backfill_capex(st.cash_flow_reported(t.company_pages, as_of),
+                           st.statement_items(t.schedule_payloads, t.company_pages, as_of))
+    return cf.select(*st.KEY, "capex_reported", F.col("capex_item").cast(st.AMOUNT).alias("capex_item"), "capex")
+
+
+def quarterly_results(spark: SparkSession, root: str) -> DataFrame:
+    return st.quarterly_results(_land(spark, root).company_pages)
+
+
+def load_quarterly_results(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Quarterly results; unmapped rows are published as extra-metric items."""
+    out = quarterly_results(spark, root)
+    ts = _store(spark, root, store)
+    if ts is None:
+        return out
+    _stub_unknown(ts, out)
+    extra = route_extra_metrics(spark, root)
+    ts.overwrite("quarterly_results_items", extra.withColumn("period_type", F.lit(None).cast("string")),
+                 ["symbol", "period_end", "is_consolidated", "parent_label", "item_label"])
+    return ts.overwrite("quarterly_results", out, ["symbol", "period_end", "is_consolidated"])
+
+
+def route_extra_metrics(spark: SparkSession, root: str) -> DataFrame:
+    t = _land(spark, root)
+    return st.extra_metrics(t.company_pages, t.schedule_payloads)
+
+
+def statement_items(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _land(spark, root)
+    return st.statement_items(t.schedule_payloads, t.company_pages, as_of)
+
+
+def load_statement_items(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """The four breakdown item tables, one long frame keyed by statement."""
+    out = statement_items(spark, root, as_of)
+    ts = _store(spark, root, store)
+    if ts is None:
+        return out
+    _stub_unknown(ts, out)
+    keys = ["symbol", "period_end", "period_type", "is_consolidated", "parent_label", "item_label"]
+    parts = None
+    for statement, table in st.ITEM_TABLES.items():
+        part = ts.overwrite(table, out.filter(F.col("statement") == statement).drop("statement"), keys)
+        part = part.select(F.lit(statement).alias("statement"), *part.columns)
+        parts = part if parts is None else parts.unionByName(part)
+    return parts
+
+
+def shareholding(spark: SparkSession, root: str) -> DataFrame:
+    return st.shareholding(_land(spark, root).company_pages)
+
+
+def load_shareholding(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _publish(spark, root, store, "shareholding", shareholding(spark, root), "overwrite",
+                    ["symbol", "period_end"])
+
+
+def growth_metrics(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return st.growth_metrics(_land(spark, root).company_pages, as_of)
+
+
+def load_growth_metrics(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    return _publish(spark, root, store, "growth_metrics", growth_metrics(spark, root, as_of), "overwrite",
+                    ["symbol", "as_of_date"])
+
+
+def load_lender_profit_loss(spark: SparkSession, root: str) -> DataFrame:
+    return st.lender_profit_loss(_land(spark, root).company_pages)
+
+
+def melt_financials(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return st.melt_financials(profit_loss(spark, root, as_of))
+
+
+def read_statement_latest(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, period_type=None,
+                          consolidated=None, limit=None, offset=0) -> DataFrame:
+    return reads.read_statement_latest(profit_loss(spark, root, as_of), period_type, consolidated, limit, offset)
+
+
+def read_statement_items_page(spark: SparkSession, root: str, statement: str = "profit-loss", as_of=DEFAULT_AS_OF,
+                              period_type=None, period_end=None, parent_label=None, limit=None,
+                              offset=0) -> DataFrame:
+    return reads.read_statement_items_page(statement_items(spark, root, as_of), statement, period_type, period_end,
+                                           parent_label, limit, offset)
+
+
+def read_stocks_page(spark: SparkSession, root: str, sector=None, exchange=None, limit=None, offset=0) -> DataFrame:
+    return reads.read_stocks_page(company_master(spark, root), sector, exchange, limit, offset)
+
+
+# ------------------------------------------------------------------ quality
+
+def statement_tables(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """The five statement tables built from one page pass."""
+    t = _land(spark, root)
+    pages = t.company_pages
+    facts = pg.page_facts(pages, ("cell",))
+    return {
+        "profit_loss": st.profit_loss(pages, as_of, facts),
+        "balance_sheet": st.balance_sheet(pages, facts),
+        "cash_flow": st.cash_flow(pages, t.schedule_payloads, as_of, facts),
+        "quarterly_results": st.quarterly_results(pages, facts),
+        "shareholding": st.shareholding(pages, facts),
+    }
+
+
+def score_completeness(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return quality.score_completeness(statement_tables(spark, root, as_of))
+
+
+def validate_required(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return quality.validate_required(statement_tables(spark, root, as_of))
+
+
+def audit_table(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return quality.audit_table(statement_tables(spark, root, as_of))
+
+
+def quality_log(spark: SparkSession, root: str, run_at="2024-12-31 00:00:00", as_of=DEFAULT_AS_OF,
+                store: str | None = None) -> DataFrame:
+    out = quality.quality_log(statement_tables(spark, root, as_of), run_at)
+    ts = _store(spark, root, store)
+    return ts.append("data_quality_log", out) if ts is not None else out
+
+
+def missing_value_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _land(spark, root)
+    return st.missing_value_report(t.company_pages, t.schedule_payloads, t.action_feed, as_of)
+
+
+def dedup_rows(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    t = _land(spark, root)
+    tables = {name: getattr(t, name) for name in quality.DEDUP_COLUMNS}
+    ts = _store(spark, root, store)
+    if ts is not None:
+        for name, cols in quality.DEDUP_COLUMNS.items():
+            ts.write(name + "_deduplicated", quality.without_repeats(tables[name], cols))
+    return quality.dedup_counts(tables)
+
+
+def summarize_runs(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    out = quality.summarize_runs(_land(spark, root).run_outcomes)
+    ts = _store(spark, root, store)
+    return ts.append("etl_run_log", out) if ts is not None else out
+
+
+def read_run_log(spark: SparkSession, root: str, symbol=None, status=None, limit=None, offset=0) -> DataFrame:
+    return reads.read_run_log(quality.summarize_runs(_land(spark, root).run_outcomes), symbol, status, limit, offset)
+
+
+def _fact_tables(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    return {"price_daily": price_daily(spark, root), "corporate_actions": corporate_actions(spark, root),
+            "earnings_estimates": eps_estimates(spark, root), "earnings_history": earnings_history(spark, root)}
+
+
+def ensure_symbols(spark: SparkSession, root: str) -> DataFrame:
+    facts = _fact_tables(spark, root)
+    return quality.ensure_symbols(company_master(spark, root), list(facts.values()))
+
+
+def symbol_orphans(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    facts = _fact_tables(spark, root)
+    facts["profit_loss"] = profit_loss(spark, root, as_of)
+    return quality.symbol_orphans(company_master(spark, root), facts)
+
+
+def data_freshness(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _land(spark, root)
+    pages = t.company_pages
+    facts = pg.page_facts(pages, ("cell",))
+    dated = {
+        "price_daily": (price_daily(spark, root), "date"),
+        "profit_loss": (st.profit_loss(pages, as_of, facts).filter(F.col("period_type") == "annual"), "period_end"),
+        "quarterly_results": (st.quarterly_results(pages, facts), "period_end"),
+        "shareholding": (st.shareholding(pages, facts), "period_end"),
+        "corporate_actions": (corporate_actions(spark, root), "action_date"),
+        "earnings_estimates": (eps_estimates(spark, root), "snapshot_date"),
+    }
+    return quality.data_freshness(dated, as_of)
+
+
+# ------------------------------------------------------------------ documents
+
+def classify_documents(spark: SparkSession, root: str) -> DataFrame:
+    return documents.classify_documents(_land(spark, root).company_pages)
+
+
+def extract_annual_reports(spark: SparkSession, root: str) -> DataFrame:
+    return documents.extract_annual_reports(_land(spark, root).company_pages)
+
+
+def extract_concalls(spark: SparkSession, root: str) -> DataFrame:
+    return documents.extract_concalls(_land(spark, root).company_pages)
+
+
+def tag_fiscal_year(spark: SparkSession, root: str) -> DataFrame:
+    pages = _land(spark, root).company_pages
+    facts = pg.page_facts(pages, ("document",))
+    return documents.tag_fiscal_year(documents.extract_annual_reports(pages, facts),
+                                     documents.extract_concalls(pages, facts))
+
+
+def resolve_overlay_links(spark: SparkSession, root: str) -> DataFrame:
+    t = _land(spark, root)
+    facts = pg.page_facts(t.company_pages, ("document",))
+    return documents.resolve_overlay_links(documents.extract_annual_reports(t.company_pages, facts),
+                                           documents.extract_concalls(t.company_pages, facts), t.site_pages)
+
+
+def _documents(spark: SparkSession, root: str) -> DataFrame:
+    t = _land(spark, root)
+    return documents.dedup_documents(documents.discovered_documents(t.company_pages, t.site_pages))
+
+
+def dedup_documents(spark: SparkSession, root: str) -> DataFrame:
+    return _documents(spark, root).select("symbol", "doc_type", "norm_url", "seq", "title", "url")
+
+
+def screen_downloads(spark: SparkSession, root: str) -> DataFrame:
+    return documents.screen_downloads(_land(spark, root).fetch_attempts)
+
+
+def document_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return documents.document_catalog(_documents(spark, root), _land(spark, root).fetch_attempts)
+
+
+def build_document_catalog(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The filing catalogue; published with a patch merge whose key treats a null year as a value."""
+    out = document_catalog(spark, root)
+    ts = _store(spark, root, store)
+    if ts is None:
+        return out
+    return ts.patch("pdf_documents", out, ["symbol", "document_type", "fiscal_year", "file_name"],
+                    ["uploaded_at"], always=("object_path",), keep_first=("uploaded_at",))
+
+
+def read_documents_page(spark: SparkSession, root: str, doc_type=None, limit=None, offset=0) -> DataFrame:
+    return reads.read_documents_page(document_catalog(spark, root), doc_type, limit, offset)
+
+
+def triage_fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return documents.triage_fetch_outcomes(_land(spark, root).fetch_attempts)
+
+
+def advance_retry_backlog(spark: SparkSession, root: str, now=None, store: str | None = None) -> DataFrame:
+    out = documents.advance_retry_backlog(_land(spark, root).fetch_attempts, now)
+    ts = _store(spark, root, store)
+    return ts.write("document_backlog", out) if ts is not None else out
+
+
+# ------------------------------------------------------------------ research
+
+def quarterly_metric_deltas(spark: SparkSession, root: str) -> DataFrame:
+    return research.quarterly_metric_deltas(quarterly_results(spark, root))
+
+
+def flag_conflicts(spark: SparkSession, root: str, threshold: float = research.CONFLICT_THRESHOLD) -> DataFrame:
+    return research.flag_conflicts(earnings_history(spark, root), quarterly_results(spark, root), threshold)
+
+
+def peer_grid(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return research.peer_grid(company_master(spark, root), profit_loss(spark, root, as_of))
+
+
+def peer_median_approx(spark: SparkSession, root: str) -> DataFrame:
+    return research.peer_median_approx(price_daily(spark, root), company_master(spark, root))
+
+
+def shareholding_divergence(spark: SparkSession, root: str) -> DataFrame:
+    return research.shareholding_divergence(shareholding(spark, root))
+
+
+def guidance_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return research.guidance_accuracy(earnings_history(spark, root))
+
+
+def chunk_reports(spark: SparkSession, root: str) -> DataFrame:
+    return retrieval.chunk_reports(_land(spark, root).documents)
+
+
+def chunk_transcripts(spark: SparkSession, root: str) -> DataFrame:
+    return retrieval.chunk_transcripts(_land(spark, root).conversations)
+
+
+def bm25_search(spark: SparkSession, root: str, k: int = retrieval.TOP_K) -> DataFrame:
+    t = _land(spark, root)
+    return retrieval.bm25_search(retrieval.chunk_reports(t.documents), t.benchmark, k)

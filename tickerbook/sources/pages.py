@@ -186,11 +186,8 @@ def page_facts(pages: DataFrame, kinds=("cell", "growth", "profile", "document")
                 for fact in facts_of_page(html, kinds):
                     fact["page_id"] = pid
                     rows.append(fact)
-            out = pd.DataFrame(rows, columns=_FIELDS)
-            for c in ("row_idx", "col_idx"):
-                out[c] = out[c].astype("Int32")
+            out = pd.DataFrame(rows, columns=_FIELDS, dtype=object)
             out["page_id"] = out["page_id"].astype("int64")
-            out["in_concalls"] = out["in_concalls"].astype("boolean")
             yield out
 
     ok = pages.filter((F.col("status") == 200) & F.col("html").isNotNull()).select("page_id", "html")
