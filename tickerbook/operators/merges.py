@@ -104,10 +104,15 @@ def merge_patch(current: DataFrame | None, batch: DataFrame, keys: list[str], or
     b, s = folded.alias("b"), current.alias("s")
     cond = [F.col("b." + k).eqNullSafe(F.col("s." + k)) for k in keys]
     out = [F.when(F.col("b._in_batch"), F.col("b." + k)).otherwise(F.col("s." + k)).alias(k) for k in keys]
-    for c in current.columns:
+    names = list(current.columns) + [c for c in cols if c not in current.columns]
+    for c in names:
         if c in keys:
             continue
-        if c in always:
+        if c not in cols:
+            out.append(F.col("s." + c).alias(c))
+        elif c not in current.columns:
+            out.append(F.col("b." + c).alias(c))
+        elif c in always:
             out.append(F.when(F.col("b._in_batch"), F.col("b." + c)).otherwise(F.col("s." + c)).alias(c))
         elif c in keep_first:
             out.append(F.coalesce(F.col("s." + c), F.col("b." + c)).alias(c))

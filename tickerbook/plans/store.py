@@ -80,6 +80,17 @@ class TableStore:
             return None
         return self.spark.read.parquet(self.version_path(name, vs[-1]))
 
+    def next_version(self, name: str) -> int:
+        vs = self.versions(name)
+        return (vs[-1] + 1) if vs else 0
+
+    def done(self, marker: str) -> bool:
+        """True when a unit of work named `marker` has been committed."""
+        return self._exists(f"{self.root}/_done/{marker}/_SUCCESS")
+
+    def mark_done(self, marker: str) -> None:
+        self.spark.range(0).write.mode("overwrite").parquet(f"{self.root}/_done/{marker}")
+
     def write(self, name: str, df: DataFrame, version: int | None = None, sort_by=None) -> DataFrame:
         """Write `df` as a new committed version (or `version`, skipped when committed)."""
         vs = self.versions(name)

@@ -629,3 +629,37 @@ def chunk_transcripts(spark: SparkSession, root: str) -> DataFrame:
 def bm25_search(spark: SparkSession, root: str, k: int = retrieval.TOP_K) -> DataFrame:
     t = _land(spark, root)
     return retrieval.bm25_search(retrieval.chunk_reports(t.documents), t.benchmark, k)
+
+
+# ------------------------------------------------------------------ streams
+
+def _stream_store(spark: SparkSession, root: str, store: str | None, name: str) -> TableStore:
+    ts = _store(spark, root, store)
+    if ts is None:
+        raise ValueError("streaming jobs need a warehouse: pass store= or set spark.checkpoint.dir")
+    return TableStore(spark, f"{ts.root}/streams/{name}")
+
+
+def stream_price_bars(spark: SparkSession, root: str, store: str | None = None,
+                      max_files: int | None = None) -> DataFrame:
+    from tickerbook.streaming.prices import stream_price_bars as run
+    return run(spark, root, _stream_store(spark, root, store, "price_bars"), max_files)
+
+
+def stream_refresh_tables(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
+    from tickerbook.streaming.refresh import stream_refresh_tables as run
+    hits = _land(spark, root).search_hits
+    return run(spark, root, _stream_store(spark, root, store, "statements"), hits, as_of, max_files)
+
+
+def stream_run_status(spark: SparkSession, root: str, store: str | None = None,
+                      max_files: int | None = None) -> DataFrame:
+    from tickerbook.streaming.runs import stream_run_status as run
+    return run(spark, root, _stream_store(spark, root, store, "run_status"), max_files)
+
+
+def stream_document_backlog(spark: SparkSession, root: str, now=None, store: str | None = None,
+                            max_files: int | None = None) -> DataFrame:
+    from tickerbook.streaming.runs import stream_document_backlog as run
+    return run(spark, root, _stream_store(spark, root, store, "document_backlog"), now, max_files)
