@@ -65,6 +65,15 @@ def price_bar_rejects(bars: DataFrame) -> DataFrame:
         .select("fetch_id", "raw_symbol", "bar_time", "fetched_at", "reject_reason")
 
 
+def winner_order(fetched_at: str, fetch_id: str) -> list:
+    """Ordering of competing bars of one day: earliest fetch, then smallest close,
+    then the remaining values, nulls last throughout (fuller rows win ties)."""
+    out = [F.col(fetched_at), F.col(fetch_id)]
+    for c in ("close", "open", "high", "low", "adj_close", "volume"):
+        out += [F.col(c).isNull(), F.col(c)]
+    return out
+
+
 def load_price_daily(bars: DataFrame) -> DataFrame:
     """Daily price table from all landed bar fetches; the first stored value of a day wins.
 
@@ -74,8 +83,7 @@ def load_price_daily(bars: DataFrame) -> DataFrame:
     """
     good = typed_bars(bars).filter(F.col("reject_reason").isNull())
     values = F.struct(*[F.col(c) for c in ("open", "high", "low", "close", "adj_close", "volume")])
-    order = F.struct(F.col("fetched_at"), F.col("fetch_id"), F.col("close").isNull(), F.col("close"),
-                     F.col("open"), F.col("high"), F.col("low"), F.col("adj_close"), F.col("volume"))
+    order = F.struct(*winner_order("fetched_at", "fetch_id"))
     won = good.groupBy("symbol", "date").agg(F.min_by(values, order).alias("w"))
     return won.select(
         "symbol", "date",
