@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tickerbook.functions import numeric
 from tickerbook.functions.periods import month_year_end, period_end, period_type
 from tickerbook.functions.symbols import canonical_symbol
+from tickerbook.session import materialize
 from tickerbook.sources import pages as pg
 from tickerbook.sources.payloads import schedule_cells
 
@@ -153,12 +154,12 @@ def pivot_measures(cells: DataFrame, measures, section: str, as_of, rule: str =
         parsed = per.withColumn("ok", F.when(F.col("mode") == "percent", numeric.percent("raw"))
                                 .otherwise(numeric.amount("raw")).isNotNull())
         win = parsed.filter("ok").groupBy(*meta, "period_end", "period_type", "measure") \
-                    .agg(F.min_by("raw", "priority").alias("raw"))
+                    .agg(F.min_by("raw", F.struct("priority", "col_idx")).alias("raw"))
     else:
         agg = F.min("priority") if rule == "first_present" else F.max("priority")
         present = tagged.groupBy("page_id", "measure").agg(agg.alias("priority"))
         win = per.join(present, ["page_id", "measure", "priority"]) \
-                 .groupBy(*meta, "period_end", "period_type", "measure").agg(F.first("raw").alias("raw"))
+                 .groupBy(*meta, "period_end", "period_type", "measure").agg(F.min_by("raw", "col_idx").alias("raw"))
     grid = resolved(cells, section, as_of).select(*meta, "period_end", "period_type").distinct()
     wide = win.groupBy(*meta, "period_end", "period_type").agg(
         *[F.max(F.when(F.col("measure") == m[0], F.col("raw"))).alias(m[0]) for m in measures])
@@ -416,7 +417,7 @@ def _absent_rows(pages: DataFrame, facts, section: str, table: str, measures, co
 def missing_value_report(pages: DataFrame, payloads: DataFrame, action_feed: DataFrame, as_of=None) -> DataFrame:
     """Every null measure or item cell by period, plus absent balance-sheet and shareholding rows."""
     from tickerbook.plans.market import corporate_actions
-    facts = pg.page_facts(pages, ("cell", "growth"))
+    facts = materialize(pg.page_facts(pages, ("cell", "growth")))
     parts = [
         _null_cells(profit_loss(pages, as_of, facts), "profit_loss", [m[0] for m in PROFIT_LOSS_MEASURES]),
         _null_cells(balance_sheet(pages, facts), "balance_sheet", [m[0] for m in BALANCE_SHEET_MEASURES]),

@@ -24,6 +24,7 @@ from tickerbook.operators import indicators as ind
 from tickerbook.plans import companies, documents, macro, market, quality, reads, research, retrieval
 from tickerbook.plans import statements as st
 from tickerbook.plans.store import TableStore, store_for
+from tickerbook.session import materialize
 from tickerbook.sources import pages as pg
 from tickerbook.sources.landing import Landing
 from tickerbook.sources.payloads import schedule_cells
@@ -438,7 +439,7 @@ def statement_tables(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> dic
     """The five statement tables built from one page pass."""
     t = _land(spark, root)
     pages = t.company_pages
-    facts = pg.page_facts(pages, ("cell",))
+    facts = materialize(pg.page_facts(pages, ("cell",)))
     return {
         "profit_loss": st.profit_loss(pages, as_of, facts),
         "balance_sheet": st.balance_sheet(pages, facts),
@@ -511,7 +512,7 @@ def symbol_orphans(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataF
 def data_freshness(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _land(spark, root)
     pages = t.company_pages
-    facts = pg.page_facts(pages, ("cell",))
+    facts = materialize(pg.page_facts(pages, ("cell",)))
     dated = {
         "price_daily": (price_daily(spark, root), "date"),
         "profit_loss": (st.profit_loss(pages, as_of, facts).filter(F.col("period_type") == "annual"), "period_end"),

@@ -44,3 +44,20 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def materialize(df):
+    """Cut `df`'s lineage by writing it to the session's checkpoint folder, when one is set.
+
+    Used where several branches of one job read the same expensive intermediate
+    (such as the page pass): they then read the written rows instead of
+    recomputing them, and a lost executor does not send the job back to the
+    raw pages.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            return df
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
