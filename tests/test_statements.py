@@ -78,7 +78,8 @@ def chosen_pages(pages):
     return out
 
 
-def brute_profit_loss(root):
+def brute_statement(root, section, measures, keyed, first=True, drop_label=None):
+    """Wide statement rows recomputed in Python: `keyed(sym, pend, ptype, cons)` gives the key."""
     pages = pd.read_parquet(f"{root}/company_pages.parquet")
     by_id = pages.set_index("page_id")
     rows = {}
@@ -86,27 +87,36 @@ def brute_profit_loss(root):
         html = by_id.loc[pid, "html"]
         if html is None:
             continue
-        cells = [f for f in facts_of_page(html, ("cell",)) if f["section"] == "profit-loss"]
+        cells = [f for f in facts_of_page(html, ("cell",)) if f["section"] == section
+                 and not (drop_label and drop_label in f["label"])]
         labels = {f["label"] for f in cells}
         grid = {}
         for f in cells:
-            p = period(f["header"], "profit-loss")
+            p = period(f["header"], section)
             if p:
                 grid.setdefault(p, {}).setdefault(f["label"], []).append((f["col_idx"], f["raw"]))
         for (pend, ptype), by_label in grid.items():
             rec = {}
-            for col, aliases, mode, dtype in st.PROFIT_LOSS_MEASURES:
+            for col, aliases, mode, dtype in measures:
                 present = [a for a in aliases if a in labels]
+                if not first:
+                    present = present[::-1]
                 places, digits = (2, 18) if dtype == st.AMOUNT else (4, 12 if dtype == st.EPS else 8)
+                if mode == "count":
+                    places, digits = 0, 10
                 raw = sorted(by_label.get(present[0], []))[0][1] if present and by_label.get(present[0]) else None
                 rec[col] = number(raw, mode, places, digits)
-            key = (sym, pend, ptype, cons)
+            key = keyed(sym, pend, ptype, cons)
             fetched = (by_id.loc[pid, "fetched_at"], pid)
             if key not in rows or rows[key][0] < fetched:
                 rows[key] = (fetched, rec)
-    out = [dict(symbol=k[0], period_end=k[1], period_type=k[2], is_consolidated=k[3], **v[1])
-           for k, v in rows.items()]
-    return pd.DataFrame(out)
+    return rows
+
+
+def brute_profit_loss(root):
+    rows = brute_statement(root, "profit-loss", st.PROFIT_LOSS_MEASURES, lambda s, p, t, c: (s, p, t, c))
+    return pd.DataFrame([dict(symbol=k[0], period_end=k[1], period_type=k[2], is_consolidated=k[3], **v[1])
+                         for k, v in rows.items()])
 
 
 @pytest.mark.parametrize("which", ["tiny", "odd"])
@@ -117,6 +127,27 @@ def test_profit_loss_matches_brute_force(spark, request, which):
     assert_same(q.profit_loss(spark, root), expected, cols, st.KEY)
 
 
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_quarterly_results_match_brute_force(spark, request, which):
+    root = request.getfixturevalue(which)
+    rows = brute_statement(root, "quarters", st.QUARTERLY_MEASURES, lambda s, p, t, c: (s, p, c),
+                           drop_label="Raw PDF")
+    key = ["symbol", "period_end", "is_consolidated"]
+    expected = pd.DataFrame([dict(symbol=k[0], period_end=k[1], is_consolidated=k[2], **v[1])
+                             for k, v in rows.items()])
+    cols = key + [m[0] for m in st.QUARTERLY_MEASURES]
+    assert_same(q.quarterly_results(spark, root), expected, cols, key)
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_shareholding_matches_brute_force(spark, request, which):
+    root = request.getfixturevalue(which)
+    rows = brute_statement(root, "shareholding", st.SHAREHOLDING_MEASURES, lambda s, p, t, c: (s, p))
+    expected = pd.DataFrame([dict(symbol=k[0], period_end=k[1], **v[1]) for k, v in rows.items()])
+    cols = ["symbol", "period_end"] + [m[0] for m in st.SHAREHOLDING_MEASURES]
+    assert_same(q.shareholding(spark, root), expected, cols, ["symbol", "period_end"])
+
+
 def test_alias_present_even_when_null(spark):
     # Made-up page: `Sales` is present but blank, so `Revenue` must not be used.
     html = ("<section id='profit-loss'><table class='data-table'><thead><tr><th></th><th>Mar 2024</th></tr></thead>"

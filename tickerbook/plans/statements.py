@@ -163,7 +163,10 @@ def pivot_measures(cells: DataFrame, measures, section: str, as_of, rule: str =
     grid = resolved(cells, section, as_of).select(*meta, "period_end", "period_type").distinct()
     wide = win.groupBy(*meta, "period_end", "period_type").agg(
         *[F.max(F.when(F.col("measure") == m[0], F.col("raw"))).alias(m[0]) for m in measures])
-    out = grid.join(wide, meta + ["period_end", "period_type"], "left")
+    # Quarterly and shareholding periods have no type (null): join null-safely.
+    out = grid.join(wide.select(*[wide[c].alias("_w_" + c) for c in meta + ["period_end", "period_type"]],
+                                *[wide[m[0]] for m in measures]),
+                    [grid[c].eqNullSafe(F.col("_w_" + c)) for c in meta + ["period_end", "period_type"]], "left")
     return out.select(*meta, "period_end", "period_type",
                       *[numeric.by_mode(m[0], m[2], m[3] if m[2] != "count" else "double").alias(m[0])
                         if m[2] != "count" else numeric.count(m[0]).try_cast(m[3]).alias(m[0])
