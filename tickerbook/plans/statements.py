@@ -144,29 +144,33 @@ def pivot_measures(cells: DataFrame, measures, section: str, as_of, rule: str =
     """One row per (page, period) with one column per measure, as raw text.
 
     rule: `first_present`, `last_present` (alias rows decide) or `first_non_null`.
+
+    Plan: cells left-joined to the broadcast alias list; one window over each
+    page's cells finds, per measure, the alias row that decides; one grouped
+    aggregate per (page, period) then pivots.  The window's partitioning by
+    page also serves the aggregate, so the pivot costs a single shuffle.
     """
     spark = cells.sparkSession
     aliases = F.broadcast(alias_table(spark, measures))
-    tagged = cells.join(aliases, "label")
+    tagged = cells.join(aliases, "label", "left")
     meta = ["page_id", "symbol", "is_consolidated", "fetched_at"]
-    per = resolved(tagged, section, as_of)
+    page = Window.partitionBy("page_id")
     if rule == "first_non_null":
-        parsed = per.withColumn("ok", F.when(F.col("mode") == "percent", numeric.percent("raw"))
-                                .otherwise(numeric.amount("raw")).isNotNull())
-        win = parsed.filter("ok").groupBy(*meta, "period_end", "period_type", "measure") \
-                    .agg(F.min_by("raw", F.struct("priority", "col_idx")).alias("raw"))
+        usable = F.when(F.col("mode") == "percent", numeric.percent("raw")).otherwise(numeric.amount("raw")).isNotNull()
+        tagged = tagged.withColumn("_use", F.col("measure").isNotNull() & usable)
+        picks = [F.min_by(F.when(F.col("_use") & (F.col("measure") == m[0]), F.col("raw")),
+                          F.when(F.col("_use") & (F.col("measure") == m[0]), F.struct("priority", "col_idx")))
+                 .alias(m[0]) for m in measures]
     else:
-        agg = F.min("priority") if rule == "first_present" else F.max("priority")
-        present = tagged.groupBy("page_id", "measure").agg(agg.alias("priority"))
-        win = per.join(present, ["page_id", "measure", "priority"]) \
-                 .groupBy(*meta, "period_end", "period_type", "measure").agg(F.min_by("raw", "col_idx").alias("raw"))
-    grid = resolved(cells, section, as_of).select(*meta, "period_end", "period_type").distinct()
-    wide = win.groupBy(*meta, "period_end", "period_type").agg(
-        *[F.max(F.when(F.col("measure") == m[0], F.col("raw"))).alias(m[0]) for m in measures])
-    # Quarterly and shareholding periods have no type (null): join null-safely.
-    out = grid.join(wide.select(*[wide[c].alias("_w_" + c) for c in meta + ["period_end", "period_type"]],
-                                *[wide[m[0]] for m in measures]),
-                    [grid[c].eqNullSafe(F.col("_w_" + c)) for c in meta + ["period_end", "period_type"]], "left")
+        decide = F.min if rule == "first_present" else F.max
+        for m in measures:
+            tagged = tagged.withColumn("_p_" + m[0], decide(F.when(F.col("measure") == m[0], F.col("priority")))
+                                       .over(page))
+        picks = []
+        for m in measures:
+            hit = (F.col("measure") == m[0]) & (F.col("priority") == F.col("_p_" + m[0]))
+            picks.append(F.min_by(F.when(hit, F.col("raw")), F.when(hit, F.col("col_idx"))).alias(m[0]))
+    out = resolved(tagged, section, as_of).groupBy(*meta, "period_end", "period_type").agg(*picks)
     return out.select(*meta, "period_end", "period_type",
                       *[numeric.by_mode(m[0], m[2], m[3] if m[2] != "count" else "double").alias(m[0])
                         if m[2] != "count" else numeric.count(m[0]).try_cast(m[3]).alias(m[0])

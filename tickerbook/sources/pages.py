@@ -237,33 +237,39 @@ def company_ids(pages: DataFrame) -> DataFrame:
     )
 
 
-def select_page_variant(pages: DataFrame) -> DataFrame:
-    """Per consolidated fetch: the consolidated page, or the next standalone page after a 404.
+def page_variants(pages: DataFrame) -> DataFrame:
+    """Per consolidated fetch: the chosen page, its consolidation flag and fetch time.
 
     The standalone page chosen after a consolidated 404 is the symbol's first standalone
     fetch not earlier than it, found with a forward-looking window (no pairwise join).
     """
     p = pages.select("page_id", canonical_symbol("symbol").alias("symbol"), "is_consolidated", "status",
                      "fetched_at").filter(F.col("symbol").isNotNull())
-    alone = F.when(~F.col("is_consolidated"), F.struct(F.col("page_id").alias("id"), F.col("status").alias("st")))
+    alone = F.when(~F.col("is_consolidated"), F.struct(F.col("page_id").alias("id"), F.col("status").alias("st"),
+                                                       F.col("fetched_at").alias("at")))
     w = (Window.partitionBy("symbol").orderBy("fetched_at", F.col("is_consolidated").desc(), "page_id")
          .rowsBetween(0, Window.unboundedFollowing))
     nxt = p.withColumn("next_alone", F.first(alone, ignorenulls=True).over(w)).filter("is_consolidated")
-    chosen = (F.when(F.col("status") == 200, F.col("page_id"))
-              .when((F.col("status") == 404) & (F.col("next_alone.st") == 200), F.col("next_alone.id")))
-    cons = (F.when(F.col("status") == 200, F.lit(True))
-            .when((F.col("status") == 404) & (F.col("next_alone.st") == 200), F.lit(False)))
+    use_alone = (F.col("status") == 404) & (F.col("next_alone.st") == 200)
+    chosen = F.when(F.col("status") == 200, F.col("page_id")).when(use_alone, F.col("next_alone.id"))
+    cons = F.when(F.col("status") == 200, F.lit(True)).when(use_alone, F.lit(False))
+    at = F.when(F.col("status") == 200, F.col("fetched_at")).when(use_alone, F.col("next_alone.at"))
     return nxt.select("symbol", F.col("page_id").alias("consolidated_page_id"),
                       chosen.alias("chosen_page_id"), cons.alias("is_consolidated"),
-                      chosen.isNull().alias("failed"))
+                      chosen.isNull().alias("failed"), at.alias("chosen_fetched_at"))
+
+
+def select_page_variant(pages: DataFrame) -> DataFrame:
+    """Per consolidated fetch: the consolidated page, or the next standalone page after a 404."""
+    return page_variants(pages).drop("chosen_fetched_at")
 
 
 def chosen_pages(pages: DataFrame) -> DataFrame:
     """The pages picked by `select_page_variant`, with symbol, consolidation flag and fetch time."""
-    sel = select_page_variant(pages).filter(~F.col("failed")).select(
-        F.col("chosen_page_id").alias("page_id"), "symbol", "is_consolidated")
-    meta = pages.select("page_id", "fetched_at")
-    return sel.join(meta, "page_id").dropDuplicates(["page_id"])
+    sel = page_variants(pages).filter(~F.col("failed"))
+    return sel.groupBy(F.col("chosen_page_id").alias("page_id")).agg(
+        F.first("symbol").alias("symbol"), F.first("is_consolidated").alias("is_consolidated"),
+        F.first("chosen_fetched_at").alias("fetched_at"))
 
 
 def normalize_href(c, site_base: str = SITE_BASE):
