@@ -34,6 +34,32 @@ CASES = [
      ["symbol", "n_annual", "n_concall", "n_uploaded", "n_queued", "n_failed", "status"], ["symbol"]),
     ("accuracy", q.guidance_accuracy, "forecast_accuracy",
      ["symbol", "n", "mean_abs_error", "mean_abs_pct_error", "beat_rate"], ["symbol"]),
+    ("symbols", q.normalize_symbols, "symbols", ["raw_symbol", "symbol", "exchange", "currency", "feed_symbol"],
+     ["raw_symbol"]),
+    ("raw_prices", q.project_prices, "raw_prices", ["symbol", "date", "open", "high", "low", "close", "volume"],
+     ["symbol", "date", "open", "high", "low", "close", "volume"]),
+    ("trend", q.load_eps_trend, "eps_trend",
+     ["symbol", "snapshot_date", "period_code", "current_est", "seven_days_ago", "thirty_days_ago",
+      "sixty_days_ago", "ninety_days_ago"], ["symbol", "snapshot_date", "period_code"]),
+    ("revisions", q.load_eps_revisions, "eps_revisions",
+     ["symbol", "snapshot_date", "period_code", "up_last_7d", "up_last_30d", "down_last_7d", "down_last_30d"],
+     ["symbol", "snapshot_date", "period_code"]),
+    ("snapshot", q.market_snapshot, "market_snapshot",
+     ["table_name", "snapshot_date", "instrument", "last_price", "change_pct", "direction"],
+     ["table_name", "snapshot_date", "instrument"]),
+    ("macro", q.load_macro_indicators, "macro_indicators",
+     ["snapshot_date", "indicator_name", "source", "value", "year", "year_key"],
+     ["snapshot_date", "indicator_name", "year_key"]),
+    ("rates", q.load_policy_rates, "policy_rates",
+     ["effective_date", "repo_rate", "reverse_repo", "sdf_rate", "msf_rate", "bank_rate", "crr", "slr", "source"],
+     ["effective_date"]),
+    ("slugs", q.resolve_company, "company_slugs", ["symbol", "slug", "resolved", "exact"], ["symbol"]),
+    ("quotes", q.resolve_quote_symbol, "quote_symbols", ["symbol", "quote_symbol", "tier"], ["symbol"]),
+    ("variants", q.select_page_variant, "page_variants",
+     ["symbol", "consolidated_page_id", "chosen_page_id", "is_consolidated", "failed"], ["consolidated_page_id"]),
+    ("ids", q.extract_company_ids, "company_ids", ["page_id", "company_id", "statement_id"], ["page_id"]),
+    ("turns", q.chunk_transcripts, "transcript_chunks",
+     ["conv_id", "chunk_idx", "speaker", "first_turn", "last_turn", "text"], ["conv_id", "chunk_idx"]),
 ]
 
 
