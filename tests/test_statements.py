@@ -169,3 +169,103 @@ def test_balance_sheet_last_cash_alias_and_net_debt(spark):
         "page_id long, symbol string, url string, is_consolidated boolean, status int, fetched_at timestamp, html string")
     row = st.derive_net_debt(st.balance_sheet_reported(pages)).collect()[0]
     assert row.symbol == "ABC" and float(row.cash_equivalents) == 30 and float(row.net_debt) == 70 and row.derived
+
+
+def brute_items(root):
+    """Breakdown item rows recomputed from the payload JSON in Python."""
+    import json
+    pay = pd.read_parquet(f"{root}/schedule_payloads.parquet")
+    best = {}
+    for r in pay.itertuples(index=False):
+        parents = st.SCHEDULE_PARENTS.get(r.statement, [])
+        if r.parent_label not in parents or r.payload is None:
+            continue
+        try:
+            obj = json.loads(r.payload)
+        except ValueError:
+            continue
+        if not isinstance(obj, dict) or "html" in obj:
+            continue
+        for pos, (item, periods) in enumerate(obj.items()):
+            if not isinstance(periods, dict):
+                continue
+            for key, val in periods.items():
+                hdr = key.strip()
+                if not (hdr.upper() == "TTM" or re.fullmatch(r"[A-Za-z]{3}([ -]\d{4}|-\d{2})", hdr)):
+                    continue
+                p = period(hdr, r.statement)
+                if p is None:
+                    continue
+                raw = None if val is None else (val if isinstance(val, str) else json.dumps(val))
+                mode = "percent" if r.statement == "quarters" else "amount"
+                k = (r.statement, canon(r.symbol), p[0], p[1], r.is_consolidated, r.parent_label, item[:100])
+                order = (r.fetched_at, r.payload_id)
+                if k not in best or best[k][0] < order:
+                    best[k] = (order, number(raw, mode, 2, 18), pos)
+    return pd.DataFrame([dict(statement=k[0], symbol=k[1], period_end=k[2], period_type=k[3], is_consolidated=k[4],
+                              parent_label=k[5], item_label=k[6], value=v[1], sort_order=v[2])
+                         for k, v in best.items()])
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_statement_items_match_brute_force(spark, request, which):
+    root = request.getfixturevalue(which)
+    key = ["statement", "symbol", "period_end", "period_type", "is_consolidated", "parent_label", "item_label"]
+    assert_same(q.statement_items(spark, root), brute_items(root), key + ["value", "sort_order"], key)
+
+
+def brute_growth(root):
+    pages = pd.read_parquet(f"{root}/company_pages.parquet")
+    ok = pages[(pages.status == 200) & pages.html.notna()].copy()
+    ok["sym"] = ok.symbol.map(canon)
+    ok = ok[ok.sym.notna()]
+    out = []
+    for sym, g in ok.groupby("sym"):
+        page = g.sort_values(["fetched_at", "page_id"]).iloc[-1]
+        slots = {}
+        for f in facts_of_page(page.html, ("growth",)):
+            prefix = st.GROWTH_HEADINGS.get(f["label"])
+            h = f["header"].strip().lower()
+            m = re.fullmatch(r"(10|5|3) years", h)
+            if prefix is None:
+                continue
+            if m:
+                slot = f"{prefix}_{m[1]}y" if prefix == "roe" else f"{prefix}_cagr_{m[1]}y"
+            elif h in ("ttm", "last year"):
+                slot = "roe_last" if prefix == "roe" else f"{prefix}_ttm"
+            else:
+                continue
+            if slot not in slots or slots[slot][0] < f["row_idx"]:
+                slots[slot] = (f["row_idx"], f["raw"])
+        rec = {"symbol": sym}
+        for c in st.GROWTH_COLUMNS:
+            places, digits = (2, 18) if st.GROWTH_TYPES[c] == st.AMOUNT else (4, 8)
+            rec[c] = number(slots[c][1], "percent", places, digits) if c in slots else None
+        out.append(rec)
+    return pd.DataFrame(out)
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_growth_metrics_match_brute_force(spark, request, which):
+    root = request.getfixturevalue(which)
+    cols = ["symbol"] + st.GROWTH_COLUMNS
+    assert_same(q.growth_metrics(spark, root), brute_growth(root), cols, ["symbol"])
+
+
+def brute_balance_sheet(root):
+    rows = brute_statement(root, "balance-sheet", st.BALANCE_SHEET_MEASURES, lambda s, p, t, c: (s, p, t, c),
+                           first=False)
+    out = []
+    for k, v in rows.items():
+        rec = dict(v[1])
+        if rec["net_debt"] is None and rec["borrowings"] is not None and rec["cash_equivalents"] is not None:
+            rec["net_debt"] = float(Decimal(str(rec["borrowings"])) - Decimal(str(rec["cash_equivalents"])))
+        out.append(dict(symbol=k[0], period_end=k[1], period_type=k[2], is_consolidated=k[3], **rec))
+    return pd.DataFrame(out)
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_balance_sheet_matches_brute_force(spark, request, which):
+    root = request.getfixturevalue(which)
+    cols = st.KEY + [m[0] for m in st.BALANCE_SHEET_MEASURES]
+    assert_same(q.balance_sheet(spark, root), brute_balance_sheet(root), cols, st.KEY)
