@@ -71,3 +71,17 @@ def test_summaries_count_repeated_rows_once(spark, tiny):
     twice = quality.summarize_runs(rows.unionByName(rows))
     cols = ["run_id", "status", "modules_ok", "modules_failed", "n_sections"]
     assert_same(once, twice.toPandas(), cols, ["run_id"])
+
+
+def test_statement_stream_equals_batch(spark, tiny):
+    streamed = q.stream_refresh_tables(spark, tiny, max_files=1)
+    from tickerbook.plans import statements as st
+    cols = st.KEY + [m[0] for m in st.PROFIT_LOSS_MEASURES]
+    assert_same(streamed, q.profit_loss(spark, tiny).toPandas(), cols, st.KEY)
+
+
+def test_backlog_stream_equals_batch(spark, tiny):
+    now = 1_750_000_000
+    streamed = q.stream_document_backlog(spark, tiny, now=now)
+    cols = ["symbol", "url", "state", "failure_epoch", "retries", "due"]
+    assert_same(streamed, q.advance_retry_backlog(spark, tiny, now=now).toPandas(), cols, ["symbol", "url"])

@@ -413,8 +413,7 @@ def _absent_rows(pages: DataFrame, facts, section: str, table: str, measures, co
                                                     "fetched_at").distinct()
     key = ["symbol", "period_end"] + (["is_consolidated"] if consolidated else [])
     winners = periods.groupBy(*key).agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
-    names = spark.createDataFrame([(m[0],) for m in measures], "measure string")
-    expected = winners.crossJoin(F.broadcast(names))
+    expected = winners.select("*", F.explode(F.array(*[F.lit(m[0]) for m in measures])).alias("measure"))
     absent = expected.join(present, ["page_id", "measure"], "left_anti")
     cons = F.col("is_consolidated") if consolidated else F.lit(None).cast("boolean")
     return absent.select(F.lit(table).alias("table_name"), "symbol", "period_end", cons.alias("is_consolidated"),
