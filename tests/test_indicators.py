@@ -92,3 +92,25 @@ def test_supertrend_rules_on_a_worked_series():
     fl = lower[1] if (lower[1] > lower[0] or close[0] < lower[0]) else lower[0]
     want = (fu, -1.0) if close[1] <= fu else (fl, 1.0)
     assert (line[1], direction[1]) == want
+
+
+def test_worked_bars_with_small_parameters(spark):
+    # Four made-up bars whose indicator values are small enough to check by hand.
+    bars = [(0, 11.0, 9.0, 10.0, 100.0), (1, 12.0, 10.0, 11.0, 200.0), (2, 12.0, 10.0, 11.0, 300.0),
+            (3, 11.0, 8.0, 9.0, 400.0)]
+    high = np.array([b[1] for b in bars])
+    low = np.array([b[2] for b in bars])
+    close = np.array([b[3] for b in bars])
+    assert list(ind.ema_series(close, 3)) == [10.0, 10.5, 10.75, 9.875]
+    rsi = ind.rsi_series(close)
+    assert all(math.isnan(x) for x in rsi[:3]) and math.isclose(rsi[3], 85.7868, abs_tol=1e-4)
+    line, direction = ind.supertrend_series(high, low, close, 1, 1.0)
+    assert list(line[1:]) == [12.0, 9.0, 9.0] and list(direction[1:]) == [-1.0, 1.0, 1.0]
+    df = spark.createDataFrame([("ABC", f"2024-01-0{i + 1}", h, lo, c, v) for i, h, lo, c, v in bars],
+                               "symbol string, date string, high double, low double, close double, volume double")
+    df = df.withColumn("date", df["date"].cast("date")).withColumn("open", df["close"])
+    rolled = ind.with_rolling(df, vwap_n=2).orderBy("date").collect()
+    assert [r.tr for r in rolled] == [2.0, 2.0, 2.0, 3.0]
+    assert [r.obv for r in rolled] == [0.0, 200.0, 200.0, -200.0]
+    vwap = [r.vwap_2 for r in rolled]
+    assert vwap[0] is None and all(math.isclose(a, b, abs_tol=1e-4) for a, b in zip(vwap[1:], [10.6667, 11.0, 10.0476]))

@@ -59,6 +59,8 @@ def _publish(spark, root, store, name, df, rule, keys, order=None, facts=True):
     ts = _store(spark, root, store)
     if ts is None:
         return df
+    # Computed once: the stub check and the merge both read the written rows.
+    df = materialize(df)
     if facts:
         _stub_unknown(ts, df)
     if rule == "overwrite":
@@ -137,6 +139,7 @@ def load_technical_indicators(spark: SparkSession, root: str, store: str | None
     out = technical_indicators(spark, root)
     ts = _store(spark, root, store)
     if ts is not None:
+        out = materialize(out)
         _stub_unknown(ts, out)
         ts.overwrite("technical_indicators", ind.to_stored_types(out), ["symbol", "date"])
     return out
@@ -358,6 +361,7 @@ def load_quarterly_results(spark: SparkSession, root: str, store: str | None = N
     ts = _store(spark, root, store)
     if ts is None:
         return out
+    out = materialize(out)
     _stub_unknown(ts, out)
     extra = route_extra_metrics(spark, root)
     ts.overwrite("quarterly_results_items", extra.withColumn("period_type", F.lit(None).cast("string")),
@@ -381,6 +385,7 @@ def load_statement_items(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, st
     ts = _store(spark, root, store)
     if ts is None:
         return out
+    out = materialize(out)
     _stub_unknown(ts, out)
     keys = ["symbol", "period_end", "period_type", "is_consolidated", "parent_label", "item_label"]
     parts = None
