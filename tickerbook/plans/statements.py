@@ -163,9 +163,8 @@ def pivot_measures(cells: DataFrame, measures, section: str, as_of, rule: str =
                  .alias(m[0]) for m in measures]
     else:
         decide = F.min if rule == "first_present" else F.max
-        for m in measures:
-            tagged = tagged.withColumn("_p_" + m[0], decide(F.when(F.col("measure") == m[0], F.col("priority")))
-                                       .over(page))
+        tagged = tagged.select("*", *[decide(F.when(F.col("measure") == m[0], F.col("priority"))).over(page)
+                                      .alias("_p_" + m[0]) for m in measures])
         picks = []
         for m in measures:
             hit = (F.col("measure") == m[0]) & (F.col("priority") == F.col("_p_" + m[0]))
