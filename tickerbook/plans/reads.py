@@ -138,3 +138,36 @@ def read_run_log(runs: DataFrame, symbol=None, status=None, limit=None, offset=0
     out = paging.page_global(df, [F.col("run_at").desc(), F.col("run_id")], lim, off)
     return out.select("pos", "run_id", "symbol", "run_at", "log_status", "modules_ok", "modules_failed",
                       F.col("total").cast("bigint").alias("total"))
+
+
+# ------------------------------------------------------------ generic table reads
+
+def page_of(df: DataFrame, order: list, default: int, maximum: int, limit=None, offset=0,
+            per_symbol: bool = False, **equals) -> DataFrame:
+    """A filtered, ordered page of a stored table.
+
+    `equals` holds column filters (None means not given; `symbol` values are
+    canonicalised).  With `per_symbol` every symbol gets its own page in one
+    pass; otherwise one page of the whole table.  Columns `pos` and `total`
+    are added.
+    """
+    lim = paging.clamp_limit(limit, default, maximum)
+    off = paging.clamp_offset(offset)
+    for col, value in equals.items():
+        if value is None:
+            continue
+        if col == "symbol":
+            df = symbol_filter(df, value)
+        else:
+            df = df.filter(F.col(col) == F.lit(value))
+    if per_symbol:
+        return paging.page_per_key(df, "symbol", order, lim, off).withColumn("pos", F.col("pos").cast("int"))
+    return paging.page_global(df, order, lim, off).withColumn("total", F.col("total").cast("bigint"))
+
+
+def date_range(df: DataFrame, col: str, from_date=None, to_date=None) -> DataFrame:
+    if from_date is not None:
+        df = df.filter(F.col(col) >= F.lit(str(from_date)).cast("date"))
+    if to_date is not None:
+        df = df.filter(F.col(col) <= F.lit(str(to_date)).cast("date"))
+    return df

@@ -669,3 +669,89 @@ def stream_document_backlog(spark: SparkSession, root: str, now=None, store: str
                             max_files: int | None = None) -> DataFrame:
     from tickerbook.streaming.runs import stream_document_backlog as run
     return run(spark, root, _stream_store(spark, root, store, "document_backlog"), now, max_files)
+
+
+# ------------------------------------------------------------ table reads
+
+def read_stock(spark: SparkSession, root: str, symbol: str = "TARVENIX") -> DataFrame:
+    """One company row by symbol (canonical form)."""
+    return reads.symbol_filter(company_master(spark, root), symbol)
+
+
+def read_balance_sheet(spark: SparkSession, root: str, consolidated=None, limit=None, offset=0) -> DataFrame:
+    """Per company, balance-sheet periods newest first."""
+    order = [F.col("period_end").desc(), F.col("period_type"), F.col("is_consolidated")]
+    return reads.page_of(balance_sheet(spark, root), order, 20, 100, limit, offset, per_symbol=True,
+                         is_consolidated=consolidated)
+
+
+def read_cash_flow(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, period_type=None, consolidated=None,
+                   limit=None, offset=0) -> DataFrame:
+    order = [F.col("period_end").desc(), F.col("period_type"), F.col("is_consolidated")]
+    return reads.page_of(cash_flow(spark, root, as_of), order, 20, 100, limit, offset, per_symbol=True,
+                         period_type=period_type, is_consolidated=consolidated)
+
+
+def read_quarterly_results(spark: SparkSession, root: str, consolidated=None, limit=None, offset=0) -> DataFrame:
+    order = [F.col("period_end").desc(), F.col("is_consolidated")]
+    return reads.page_of(quarterly_results(spark, root), order, 20, 100, limit, offset, per_symbol=True,
+                         is_consolidated=consolidated)
+
+
+def read_technical_indicators(spark: SparkSession, root: str, from_date=None, to_date=None, limit=None,
+                              offset=0) -> DataFrame:
+    """Per company, indicator rows inside a date range, newest first (indicators use full history)."""
+    rows = reads.date_range(technical_indicators(spark, root), "date", from_date, to_date)
+    return reads.page_of(rows, [F.col("date").desc()], 252, 500, limit, offset, per_symbol=True)
+
+
+def read_shareholding(spark: SparkSession, root: str, limit=None, offset=0) -> DataFrame:
+    return reads.page_of(shareholding(spark, root), [F.col("period_end").desc()], 20, 100, limit, offset,
+                         per_symbol=True)
+
+
+def read_corporate_actions(spark: SparkSession, root: str, action_type=None, limit=None, offset=0) -> DataFrame:
+    order = [F.col("action_date").desc(), F.col("action_type")]
+    return reads.page_of(corporate_actions(spark, root), order, 50, 200, limit, offset, per_symbol=True,
+                         action_type=action_type)
+
+
+def read_growth_metrics(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, limit=None, offset=0) -> DataFrame:
+    return reads.page_of(growth_metrics(spark, root, as_of), [F.col("as_of_date").desc()], 10, 50, limit, offset,
+                         per_symbol=True)
+
+
+def read_eps_trend(spark: SparkSession, root: str, period_code=None, limit=None, offset=0) -> DataFrame:
+    rows = market.eps_trend(_land(spark, root).eps_snapshots)
+    order = [F.col("snapshot_date").desc(), F.col("period_code")]
+    return reads.page_of(rows, order, 20, 100, limit, offset, per_symbol=True, period_code=period_code)
+
+
+def read_policy_rates(spark: SparkSession, root: str, limit=None, offset=0) -> DataFrame:
+    rows = macro.policy_rates(_land(spark, root).macro_payloads)
+    return reads.page_of(rows, [F.col("effective_date").desc()], 20, 200, limit, offset)
+
+
+def read_forex_commodities(spark: SparkSession, root: str, instrument=None, limit=None, offset=0) -> DataFrame:
+    """Latest forex and commodity snapshots, optionally for one instrument (ignoring case and accents)."""
+    rows = market_snapshot(spark, root).filter(F.col("table_name") == macro.FOREX_COMMODITIES)
+    if instrument is not None:
+        from tickerbook.operators.paging import collated_equals
+        rows = rows.filter(collated_equals("instrument", str(instrument).strip()))
+    return reads.page_of(rows, [F.col("snapshot_date").desc(), F.col("instrument")], 50, 500, limit, offset)
+
+
+def read_macro_indicators(spark: SparkSession, root: str, indicator_name=None, limit=None, offset=0) -> DataFrame:
+    rows = macro.macro_indicators(_land(spark, root).macro_payloads)
+    if indicator_name is not None:
+        from tickerbook.operators.paging import collated_equals
+        rows = rows.filter(collated_equals("indicator_name", str(indicator_name).strip()))
+    order = [F.col("snapshot_date").desc(), F.col("indicator_name"), F.col("year_key")]
+    return reads.page_of(rows, order, 50, 500, limit, offset)
+
+
+def read_data_quality_log(spark: SparkSession, root: str, symbol=None, table_name=None, run_at="2024-12-31 00:00:00",
+                          limit=None, offset=0) -> DataFrame:
+    rows = quality.quality_log(statement_tables(spark, root), run_at)
+    order = [F.col("run_at").desc(), F.col("table_name"), F.col("symbol")]
+    return reads.page_of(rows, order, 50, 500, limit, offset, symbol=symbol, table_name=table_name)
