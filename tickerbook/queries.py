@@ -755,3 +755,17 @@ def read_data_quality_log(spark: SparkSession, root: str, symbol=None, table_nam
     rows = quality.quality_log(statement_tables(spark, root), run_at)
     order = [F.col("run_at").desc(), F.col("table_name"), F.col("symbol")]
     return reads.page_of(rows, order, 50, 500, limit, offset, symbol=symbol, table_name=table_name)
+
+
+def hybrid_search(spark: SparkSession, root: str, k: int = retrieval.TOP_K, **filters) -> DataFrame:
+    """Fused BM25 and vector ranking of report chunks per benchmark query.
+
+    Vectors are hashed term vectors derived from the chunk and query texts;
+    `filters` restrict chunks by metadata (`lang`, `source`).
+    """
+    t = _land(spark, root)
+    meta = t.documents.select("doc_id", "lang", "source").dropDuplicates(["doc_id"])
+    chunks = materialize(retrieval.chunk_reports(t.documents)).join(meta, "doc_id", "left")
+    cvec = retrieval.hashed_vectors(chunks, ["doc_id", "chunk_idx"])
+    qvec = retrieval.hashed_vectors(t.benchmark, ["item_id"])
+    return retrieval.hybrid_search(chunks, t.benchmark, cvec, qvec, k, **filters)
