@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Landed JSON objects keep the last of repeated keys, as JSON readers commonly do.
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    # Files written by checkpoint() are removed once nothing references them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
