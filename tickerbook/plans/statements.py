@@ -254,9 +254,10 @@ def completeness(fields: list[str], digits: int):
     return pct, miss
 
 
-def cash_flow(pages: DataFrame, payloads: DataFrame, as_of=None, facts=None) -> DataFrame:
+def cash_flow(pages: DataFrame, payloads: DataFrame, as_of=None, facts=None, items=None) -> DataFrame:
     """Cash flow with capex backfilled from investing items and a completeness score."""
-    cf = backfill_capex(cash_flow_reported(pages, as_of, facts), statement_items(payloads, pages, as_of, facts))
+    items = items if items is not None else statement_items(payloads, pages, as_of, facts)
+    cf = backfill_capex(cash_flow_reported(pages, as_of, facts), items)
     pct, miss = completeness(["cfo", "cfi", "cff"], 2)
     return cf.select(*KEY, "cfo", "cfi", "cff", "capex", "free_cash_flow", "net_cash_flow",
                      pct.alias("completeness_pct"), miss.alias("missing_fields"))
@@ -423,10 +424,12 @@ def missing_value_report(pages: DataFrame, payloads: DataFrame, action_feed: Dat
     """Every null measure or item cell by period, plus absent balance-sheet and shareholding rows."""
     from tickerbook.plans.market import corporate_actions
     facts = materialize(pg.page_facts(pages, ("cell", "growth")))
+    all_items = materialize(statement_items(payloads, pages, as_of, facts))
     parts = [
         _null_cells(profit_loss(pages, as_of, facts), "profit_loss", [m[0] for m in PROFIT_LOSS_MEASURES]),
         _null_cells(balance_sheet(pages, facts), "balance_sheet", [m[0] for m in BALANCE_SHEET_MEASURES]),
-        _null_cells(cash_flow(pages, payloads, as_of, facts), "cash_flow", [m[0] for m in CASH_FLOW_MEASURES]),
+        _null_cells(cash_flow(pages, payloads, as_of, facts, all_items), "cash_flow",
+                    [m[0] for m in CASH_FLOW_MEASURES]),
         _null_cells(quarterly_results(pages, facts), "quarterly_results", [m[0] for m in QUARTERLY_MEASURES]),
         _null_cells(shareholding(pages, facts), "shareholding", [m[0] for m in SHAREHOLDING_MEASURES],
                     consolidated=False),
@@ -435,7 +438,7 @@ def missing_value_report(pages: DataFrame, payloads: DataFrame, action_feed: Dat
         _absent_rows(pages, facts, "balance-sheet", "balance_sheet", BALANCE_SHEET_MEASURES, True),
         _absent_rows(pages, facts, "shareholding", "shareholding", SHAREHOLDING_MEASURES, False),
     ]
-    items = statement_items(payloads, pages, as_of, facts).filter(F.col("value").isNull()).select(
+    items = all_items.filter(F.col("value").isNull()).select(
         F.element_at(F.create_map(*[x for k, v in ITEM_TABLES.items() for x in (F.lit(k), F.lit(v))]),
                      F.col("statement")).alias("table_name"),
         "symbol", "period_end", "is_consolidated", F.lit("null_cell").alias("kind"),

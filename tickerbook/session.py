@@ -8,6 +8,7 @@ setting is absent (as in local tests).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -64,4 +65,10 @@ def materialize(df):
         if not folder:
             return df
         sc.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    # Persisting first lets the checkpoint write read the computed rows instead of
+    # running the plan a second time; the cache is dropped once the files exist.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

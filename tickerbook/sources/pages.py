@@ -191,7 +191,20 @@ def page_facts(pages: DataFrame, kinds=("cell", "growth", "profile", "document")
             yield out
 
     ok = pages.filter((F.col("status") == 200) & F.col("html").isNotNull()).select("page_id", "html")
-    return ok.mapInPandas(run, FACT_SCHEMA)
+    return spread(ok).mapInPandas(run, FACT_SCHEMA)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's task slots when the scan yields fewer partitions.
+
+    Parsing is CPU-bound Python, so a landing table stored as one or two large
+    files would otherwise be parsed by one or two tasks; a table already split
+    into at least as many partitions as task slots is left as it is (no shuffle).
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 # ------------------------------------------------------------------ extractors
