@@ -393,7 +393,7 @@ def growth_metrics(pages: DataFrame, as_of=None, facts=None) -> DataFrame:
 
 # ------------------------------------------------------------ missing values
 
-def _null_cells(df: DataFrame, table: str, measures: list[str], period_col: str = "period_end",
+def null_cells(df: DataFrame, table: str, measures: list[str], period_col: str = "period_end",
                 consolidated: bool = True) -> DataFrame:
     cons = F.col("is_consolidated") if consolidated else F.lit(None).cast("boolean")
     long = df.select("symbol", F.col(period_col).alias("period_end"), cons.alias("is_consolidated"),
@@ -404,7 +404,7 @@ def _null_cells(df: DataFrame, table: str, measures: list[str], period_col: str
         F.lit("null_cell").alias("kind"), "field")
 
 
-def _absent_rows(pages: DataFrame, facts, section: str, table: str, measures, consolidated: bool) -> DataFrame:
+def absent_rows(pages: DataFrame, facts, section: str, table: str, measures, consolidated: bool) -> DataFrame:
     """Per period of the winning page: measures none of whose aliases is a row of the page table."""
     spark = pages.sparkSession
     cells = chosen_section_cells(pages, section, facts)
@@ -426,17 +426,17 @@ def missing_value_report(pages: DataFrame, payloads: DataFrame, action_feed: Dat
     facts = materialize(pg.page_facts(pages, ("cell", "growth")))
     all_items = materialize(statement_items(payloads, pages, as_of, facts))
     parts = [
-        _null_cells(profit_loss(pages, as_of, facts), "profit_loss", [m[0] for m in PROFIT_LOSS_MEASURES]),
-        _null_cells(balance_sheet(pages, facts), "balance_sheet", [m[0] for m in BALANCE_SHEET_MEASURES]),
-        _null_cells(cash_flow(pages, payloads, as_of, facts, all_items), "cash_flow",
+        null_cells(profit_loss(pages, as_of, facts), "profit_loss", [m[0] for m in PROFIT_LOSS_MEASURES]),
+        null_cells(balance_sheet(pages, facts), "balance_sheet", [m[0] for m in BALANCE_SHEET_MEASURES]),
+        null_cells(cash_flow(pages, payloads, as_of, facts, all_items), "cash_flow",
                     [m[0] for m in CASH_FLOW_MEASURES]),
-        _null_cells(quarterly_results(pages, facts), "quarterly_results", [m[0] for m in QUARTERLY_MEASURES]),
-        _null_cells(shareholding(pages, facts), "shareholding", [m[0] for m in SHAREHOLDING_MEASURES],
+        null_cells(quarterly_results(pages, facts), "quarterly_results", [m[0] for m in QUARTERLY_MEASURES]),
+        null_cells(shareholding(pages, facts), "shareholding", [m[0] for m in SHAREHOLDING_MEASURES],
                     consolidated=False),
-        _null_cells(growth_metrics(pages, as_of, facts), "growth_metrics", GROWTH_COLUMNS, "as_of_date",
+        null_cells(growth_metrics(pages, as_of, facts), "growth_metrics", GROWTH_COLUMNS, "as_of_date",
                     consolidated=False),
-        _absent_rows(pages, facts, "balance-sheet", "balance_sheet", BALANCE_SHEET_MEASURES, True),
-        _absent_rows(pages, facts, "shareholding", "shareholding", SHAREHOLDING_MEASURES, False),
+        absent_rows(pages, facts, "balance-sheet", "balance_sheet", BALANCE_SHEET_MEASURES, True),
+        absent_rows(pages, facts, "shareholding", "shareholding", SHAREHOLDING_MEASURES, False),
     ]
     items = all_items.filter(F.col("value").isNull()).select(
         F.element_at(F.create_map(*[x for k, v in ITEM_TABLES.items() for x in (F.lit(k), F.lit(v))]),

@@ -55,14 +55,17 @@ def _stub_unknown(ts: TableStore, facts: DataFrame) -> None:
     ts.patch("stocks", stubs, ["symbol"], [F.lit(0)], always=("exchange",))
 
 
-def _publish(spark, root, store, name, df, rule, keys, order=None, facts=True):
+def _publish(spark, root, store, name, df, rule, keys, order=None, facts=True, findings=None):
+    """Publish `df` as table `name` with its merge rule; `findings(df)` rows go to `<name>_missing_values`."""
     ts = _store(spark, root, store)
     if ts is None:
         return df
-    # Computed once: the stub check and the merge both read the written rows.
+    # Computed once: the stub check, the findings and the merge all read the written rows.
     df = materialize(df)
     if facts:
         _stub_unknown(ts, df)
+    if findings is not None:
+        ts.write(f"{name}_missing_values", findings(df))
     if rule == "overwrite":
         return ts.overwrite(name, df, keys, order=order)
     if rule == "insert_new":
@@ -145,14 +148,22 @@ def load_technical_indicators(spark: SparkSession, root: str, store: str | None
     return out
 
 
-def refresh_indicators(spark: SparkSession, root: str, cutoff=None, years: int = 5) -> DataFrame:
+def refresh_indicators(spark: SparkSession, root: str, cutoff=None, years: int = 5,
+                       store: str | None = None) -> DataFrame:
     """Indicators of the symbols a new bar batch extends, over their trailing `years` of history."""
     from tickerbook.streaming.prices import refresh_after_batch
     bars = _land(spark, root).price_bars
     cut = F.lit(str(cutoff) if cutoff is not None else "2024-07-01 00:00:00").cast("timestamp")
     stored = market.load_price_daily(bars.filter(F.col("fetched_at") < cut))
     batch = bars.filter(F.col("fetched_at") >= cut)
-    return refresh_after_batch(stored, batch, years)
+    out = refresh_after_batch(stored, batch, years)
+    ts = _store(spark, root, store)
+    if ts is None:
+        return out
+    # Only the recomputed rows are overwritten; other symbols' rows stay as stored.
+    out = materialize(out)
+    ts.overwrite("technical_indicators", ind.to_stored_types(out), ["symbol", "date"])
+    return out
 
 
 def latest_indicators_all_symbols(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
@@ -169,8 +180,14 @@ def corporate_actions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_corporate_actions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Corporate actions, overwritten per key; null values are reported."""
+    def nulls(df):
+        return df.filter(F.col("value").isNull()).select(
+            F.lit("corporate_actions").alias("table_name"), "symbol", F.col("action_date").alias("period_end"),
+            F.lit(None).cast("boolean").alias("is_consolidated"), F.lit("null_cell").alias("kind"),
+            F.lit("value").alias("field"))
     return _publish(spark, root, store, "corporate_actions", corporate_actions(spark, root), "overwrite",
-                    ["symbol", "action_date", "action_type"])
+                    ["symbol", "action_date", "action_type"], findings=nulls)
 
 
 def earnings_history(spark: SparkSession, root: str) -> DataFrame:
@@ -308,8 +325,11 @@ def load_company_master(spark: SparkSession, root: str, store: str | None = None
     ts = _store(spark, root, store)
     if ts is None:
         return out
-    return ts.patch("stocks", out, ["symbol"], ["updated_at"], always=("exchange", "currency"),
-                    keep_first=("created_at",))
+    ts.write("stock_rejects", companies.company_rejects(_land(spark, root).company_pages))
+    stored = ts.patch("stocks", out, ["symbol"], ["updated_at"], always=("exchange", "currency"),
+                      keep_first=("created_at",))
+    # The stored table also holds stub rows added for fact symbols; return the page companies.
+    return stored.join(out.select("symbol"), "symbol", "left_semi").select(*out.columns)
 
 
 # ------------------------------------------------------------------ statements
@@ -319,7 +339,11 @@ def profit_loss(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFram
 
 
 def load_profit_loss(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
-    return _publish(spark, root, store, "profit_loss", profit_loss(spark, root, as_of), "overwrite", st.KEY)
+    """Annual and TTM profit and loss, overwritten per key; null measures are reported."""
+    def nulls(df):
+        return st.null_cells(df, "profit_loss", [m[0] for m in st.PROFIT_LOSS_MEASURES])
+    return _publish(spark, root, store, "profit_loss", profit_loss(spark, root, as_of), "overwrite", st.KEY,
+                    findings=nulls)
 
 
 def balance_sheet(spark: SparkSession, root: str) -> DataFrame:
@@ -327,7 +351,14 @@ def balance_sheet(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_balance_sheet(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    return _publish(spark, root, store, "balance_sheet", balance_sheet(spark, root), "overwrite", st.KEY)
+    """Balance sheet with derived net debt; null cells and absent rows are reported."""
+    pages = _land(spark, root).company_pages
+
+    def report(df):
+        absent = st.absent_rows(pages, None, "balance-sheet", "balance_sheet", st.BALANCE_SHEET_MEASURES, True)
+        return st.null_cells(df, "balance_sheet", [m[0] for m in st.BALANCE_SHEET_MEASURES]).unionByName(absent)
+    return _publish(spark, root, store, "balance_sheet", balance_sheet(spark, root), "overwrite", st.KEY,
+                    findings=report)
 
 
 def derive_net_debt(spark: SparkSession, root: str) -> DataFrame:
@@ -341,7 +372,11 @@ def cash_flow(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def load_cash_flow(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
-    return _publish(spark, root, store, "cash_flow", cash_flow(spark, root, as_of), "overwrite", st.KEY)
+    """Cash flow with backfilled capex; null measures are reported."""
+    def nulls(df):
+        return st.null_cells(df, "cash_flow", [m[0] for m in st.CASH_FLOW_MEASURES])
+    return _publish(spark, root, store, "cash_flow", cash_flow(spark, root, as_of), "overwrite", st.KEY,
+                    findings=nulls)
 
 
 def backfill_capex(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -410,8 +445,10 @@ def growth_metrics(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataF
 
 
 def load_growth_metrics(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    def nulls(df):
+        return st.null_cells(df, "growth_metrics", st.GROWTH_COLUMNS, "as_of_date", consolidated=False)
     return _publish(spark, root, store, "growth_metrics", growth_metrics(spark, root, as_of), "overwrite",
-                    ["symbol", "as_of_date"])
+                    ["symbol", "as_of_date"], findings=nulls)
 
 
 def load_lender_profit_loss(spark: SparkSession, root: str) -> DataFrame:
@@ -458,8 +495,15 @@ def score_completeness(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> D
     return quality.score_completeness(statement_tables(spark, root, as_of))
 
 
-def validate_required(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return quality.validate_required(statement_tables(spark, root, as_of))
+def validate_required(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """Verdict per statement row; rejected rows are kept apart with their verdict."""
+    out = quality.validate_required(statement_tables(spark, root, as_of))
+    ts = _store(spark, root, store)
+    if ts is None:
+        return out
+    out = materialize(out)
+    ts.write("statement_rejects", out.filter(~F.col("valid")))
+    return out
 
 
 def audit_table(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -470,7 +514,11 @@ def quality_log(spark: SparkSession, root: str, run_at="2024-12-31 00:00:00", as
                 store: str | None = None) -> DataFrame:
     out = quality.quality_log(statement_tables(spark, root, as_of), run_at)
     ts = _store(spark, root, store)
-    return ts.append("data_quality_log", out) if ts is not None else out
+    if ts is None:
+        return out
+    out = materialize(out)
+    ts.append("data_quality_log", out)
+    return out
 
 
 def missing_value_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -491,7 +539,11 @@ def dedup_rows(spark: SparkSession, root: str, store: str | None = None) -> Data
 def summarize_runs(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     out = quality.summarize_runs(_land(spark, root).run_outcomes)
     ts = _store(spark, root, store)
-    return ts.append("etl_run_log", out) if ts is not None else out
+    if ts is None:
+        return out
+    out = materialize(out)
+    ts.append("etl_run_log", out)
+    return out
 
 
 def read_run_log(spark: SparkSession, root: str, symbol=None, status=None, limit=None, offset=0) -> DataFrame:
@@ -566,8 +618,16 @@ def dedup_documents(spark: SparkSession, root: str) -> DataFrame:
     return _documents(spark, root).select("symbol", "doc_type", "norm_url", "seq", "title", "url")
 
 
-def screen_downloads(spark: SparkSession, root: str) -> DataFrame:
-    return documents.screen_downloads(_land(spark, root).fetch_attempts)
+def screen_downloads(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Accept or reject every download attempt; rejects are kept apart with their reason."""
+    out = documents.screen_downloads(_land(spark, root).fetch_attempts)
+    ts = _store(spark, root, store)
+    if ts is None:
+        return out
+    out = materialize(out)
+    ts.write("download_rejects", out.filter(~F.col("accepted")))
+    ts.write("download_accepted", out.filter(F.col("accepted")))
+    return out
 
 
 def document_catalog(spark: SparkSession, root: str) -> DataFrame:
