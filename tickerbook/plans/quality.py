@@ -227,3 +227,8 @@ def data_freshness(dated: dict[str, tuple[DataFrame, str]], as_of) -> DataFrame:
                          F.datediff(a, F.col("latest")).cast("int").alias("age_days"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def enforce_symbol_integrity(facts: DataFrame, known: DataFrame) -> DataFrame:
+    """Fact rows whose symbol is in the company table (rows of removed companies drop out)."""
+    return facts.join(known.select("symbol").distinct(), "symbol", "left_semi")
