@@ -244,10 +244,7 @@ def backfill_capex(cash_flow: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def completeness(fields: list[str], digits: int):
-    """(pct, missing) columns for the listed fields; NaN counts as missing."""
-    def missing(c):
-        x = F.col(c)
-        return x.isNull() | (F.isnan(x) if False else F.lit(False))
+    """(pct, missing) columns for the listed fields (decimal columns: a missing value is null)."""
     flags = [F.when(F.col(c).isNull(), F.lit(c)) for c in fields]
     miss = F.array_compact(F.array(*flags))
     pct = F.round(F.lit(100.0) * (F.lit(len(fields)) - F.size(miss)) / F.lit(len(fields)), digits).cast("decimal(5,2)")
