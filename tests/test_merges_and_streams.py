@@ -85,3 +85,31 @@ def test_backlog_stream_equals_batch(spark, tiny):
     streamed = q.stream_document_backlog(spark, tiny, now=now)
     cols = ["symbol", "url", "state", "failure_epoch", "retries", "due"]
     assert_same(streamed, q.advance_retry_backlog(spark, tiny, now=now).toPandas(), cols, ["symbol", "url"])
+
+
+def test_price_stream_in_several_batches_equals_batch(spark, tiny, tmp_path):
+    import pandas as pd
+
+    from tickerbook.plans import market
+    from tickerbook.streaming.prices import stream_price_bars
+    bars = pd.read_parquet(f"{tiny}/price_bars.parquet")
+    # Later fetches land first, so the second batch carries earlier fetches of stored days.
+    bars = bars.sort_values("fetched_at", ascending=False).reset_index(drop=True)
+    folder = tmp_path / "landing" / "price_bars.parquet"
+    folder.mkdir(parents=True)
+    for i, part in enumerate((bars.iloc[: len(bars) // 2], bars.iloc[len(bars) // 2:])):
+        part.to_parquet(folder / f"part-{i}.parquet", index=False)
+    root = str(tmp_path / "landing")
+    ts = TableStore(spark, str(tmp_path / "store"))
+    streamed = stream_price_bars(spark, root, ts, max_files=1)
+    want = market.load_price_daily(q._land(spark, root).price_bars)
+    cols = ["symbol", "date", "open", "high", "low", "close", "adj_close", "volume"]
+    assert_same(streamed, want.toPandas(), cols, ["symbol", "date"])
+    assert len(ts.versions("price_daily_ordered")) == 2
+    from tickerbook.operators import indicators as ind
+    icols = ["symbol", "date", "close"] + ind.INDICATOR_COLUMNS
+    assert_same(ts.read("technical_indicators"), ind.technical_indicators(want).toPandas(), icols,
+                ["symbol", "date"], rel=1e-9, abs_=1e-9)
+    again = stream_price_bars(spark, root, ts, max_files=1)
+    assert_same(again, want.toPandas(), cols, ["symbol", "date"])
+    assert len(ts.versions("price_daily_ordered")) == 2
