@@ -113,3 +113,39 @@ def test_price_stream_in_several_batches_equals_batch(spark, tiny, tmp_path):
     again = stream_price_bars(spark, root, ts, max_files=1)
     assert_same(again, want.toPandas(), cols, ["symbol", "date"])
     assert len(ts.versions("price_daily_ordered")) == 2
+
+
+def _split_landing(tmp_path, root, table, order_col, parts=2, ascending=False):
+    import pandas as pd
+    rows = pd.read_parquet(f"{root}/{table}.parquet").sort_values(order_col, ascending=ascending)
+    folder = tmp_path / "landing" / f"{table}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    size = (len(rows) + parts - 1) // parts
+    for i in range(parts):
+        rows.iloc[i * size:(i + 1) * size].to_parquet(folder / f"part-{i}.parquet", index=False)
+    return str(tmp_path / "landing")
+
+
+def test_run_status_stream_in_several_batches(spark, tiny, tmp_path):
+    from tickerbook.streaming.runs import stream_run_status
+    root = _split_landing(tmp_path, tiny, "run_outcomes", "seq", parts=3)
+    ts = TableStore(spark, str(tmp_path / "store"))
+    streamed = stream_run_status(spark, root, ts, max_files=1)
+    want = latest_run_status(q._land(spark, tiny).run_outcomes)
+    cols = ["symbol", "run_id", "run_at", "status", "modules_ok", "modules_failed", "n_runs"]
+    assert_same(streamed, want.toPandas(), cols, ["symbol"])
+
+
+def test_statement_stream_in_several_batches(spark, tiny, tmp_path):
+    from tickerbook.plans import statements as st
+    from tickerbook.streaming.refresh import stream_refresh_tables
+    root = _split_landing(tmp_path, tiny, "company_pages", "fetched_at", parts=2)
+    _split_landing(tmp_path, tiny, "schedule_payloads", "fetched_at", parts=2)
+    ts = TableStore(spark, str(tmp_path / "store"))
+    hits = q._land(spark, tiny).search_hits
+    streamed = stream_refresh_tables(spark, root, ts, hits, q.DEFAULT_AS_OF, max_files=1)
+    cols = st.KEY + [m[0] for m in st.PROFIT_LOSS_MEASURES]
+    assert_same(streamed, q.profit_loss(spark, tiny).toPandas(), cols, st.KEY)
+    key = ["statement", "symbol", "period_end", "period_type", "is_consolidated", "parent_label", "item_label"]
+    assert_same(ts.read("statement_items"), q.statement_items(spark, tiny).toPandas(), key + ["value", "sort_order"],
+                key)
