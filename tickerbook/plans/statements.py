@@ -129,11 +129,23 @@ def alias_table(spark: SparkSession, measures) -> DataFrame:
 # ---------------------------------------------------------------- shared steps
 
 def chosen_section_cells(pages: DataFrame, section: str, facts: DataFrame | None = None) -> DataFrame:
-    """Cells of one statement section on the pages chosen by `select_page_variant`."""
+    """Cells of one statement section on the pages chosen by `select_page_variant`.
+
+    `facts` may be the page pass output, or cells already joined to the chosen
+    pages by `chosen_cells` (recognised by their `fetched_at` column), which
+    jobs building several tables share.
+    """
+    if facts is not None and "fetched_at" in facts.columns:
+        return facts.filter(F.col("section") == section)
     cells = pg.statement_cells(pages, facts).filter(F.col("section") == section)
     return cells.join(pg.chosen_pages(pages), "page_id")
 
 
+def chosen_cells(pages: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+    """Statement cells of every section on the chosen pages, written once for several tables."""
+    return materialize(pg.statement_cells(pages, facts).join(pg.chosen_pages(pages), "page_id"))
+
+
 def resolved(cells: DataFrame, section: str, as_of) -> DataFrame:
     out = cells.withColumn("period_end", period_end("header", F.lit(section), _as_of(as_of))) \
                .withColumn("period_type", period_type("header", F.lit(section)))
@@ -421,19 +433,20 @@ def missing_value_report(pages: DataFrame, payloads: DataFrame, action_feed: Dat
     """Every null measure or item cell by period, plus absent balance-sheet and shareholding rows."""
     from tickerbook.plans.market import corporate_actions
     facts = materialize(pg.page_facts(pages, ("cell", "growth")))
+    cells = chosen_cells(pages, facts)
     all_items = materialize(statement_items(payloads, pages, as_of, facts))
     parts = [
-        null_cells(profit_loss(pages, as_of, facts), "profit_loss", [m[0] for m in PROFIT_LOSS_MEASURES]),
-        null_cells(balance_sheet(pages, facts), "balance_sheet", [m[0] for m in BALANCE_SHEET_MEASURES]),
-        null_cells(cash_flow(pages, payloads, as_of, facts, all_items), "cash_flow",
-                    [m[0] for m in CASH_FLOW_MEASURES]),
-        null_cells(quarterly_results(pages, facts), "quarterly_results", [m[0] for m in QUARTERLY_MEASURES]),
-        null_cells(shareholding(pages, facts), "shareholding", [m[0] for m in SHAREHOLDING_MEASURES],
-                    consolidated=False),
+        null_cells(profit_loss(pages, as_of, cells), "profit_loss", [m[0] for m in PROFIT_LOSS_MEASURES]),
+        null_cells(balance_sheet(pages, cells), "balance_sheet", [m[0] for m in BALANCE_SHEET_MEASURES]),
+        null_cells(cash_flow(pages, payloads, as_of, cells, all_items), "cash_flow",
+                   [m[0] for m in CASH_FLOW_MEASURES]),
+        null_cells(quarterly_results(pages, cells), "quarterly_results", [m[0] for m in QUARTERLY_MEASURES]),
+        null_cells(shareholding(pages, cells), "shareholding", [m[0] for m in SHAREHOLDING_MEASURES],
+                   consolidated=False),
         null_cells(growth_metrics(pages, as_of, facts), "growth_metrics", GROWTH_COLUMNS, "as_of_date",
-                    consolidated=False),
-        absent_rows(pages, facts, "balance-sheet", "balance_sheet", BALANCE_SHEET_MEASURES, True),
-        absent_rows(pages, facts, "shareholding", "shareholding", SHAREHOLDING_MEASURES, False),
+                   consolidated=False),
+        absent_rows(pages, cells, "balance-sheet", "balance_sheet", BALANCE_SHEET_MEASURES, True),
+        absent_rows(pages, cells, "shareholding", "shareholding", SHAREHOLDING_MEASURES, False),
     ]
     items = all_items.filter(F.col("value").isNull()).select(
         F.element_at(F.create_map(*[x for k, v in ITEM_TABLES.items() for x in (F.lit(k), F.lit(v))]),

@@ -481,13 +481,13 @@ def statement_tables(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> dic
     """The five statement tables built from one page pass."""
     t = _land(spark, root)
     pages = t.company_pages
-    facts = materialize(pg.page_facts(pages, ("cell",)))
+    cells = st.chosen_cells(pages, materialize(pg.page_facts(pages, ("cell",))))
     return {
-        "profit_loss": st.profit_loss(pages, as_of, facts),
-        "balance_sheet": st.balance_sheet(pages, facts),
-        "cash_flow": st.cash_flow(pages, t.schedule_payloads, as_of, facts),
-        "quarterly_results": st.quarterly_results(pages, facts),
-        "shareholding": st.shareholding(pages, facts),
+        "profit_loss": st.profit_loss(pages, as_of, cells),
+        "balance_sheet": st.balance_sheet(pages, cells),
+        "cash_flow": st.cash_flow(pages, t.schedule_payloads, as_of, cells),
+        "quarterly_results": st.quarterly_results(pages, cells),
+        "shareholding": st.shareholding(pages, cells),
     }
 
 
@@ -569,7 +569,7 @@ def symbol_orphans(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataF
 def data_freshness(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _land(spark, root)
     pages = t.company_pages
-    facts = materialize(pg.page_facts(pages, ("cell",)))
+    facts = st.chosen_cells(pages, materialize(pg.page_facts(pages, ("cell",))))
     dated = {
         "price_daily": (price_daily(spark, root), "date"),
         "profit_loss": (st.profit_loss(pages, as_of, facts).filter(F.col("period_type") == "annual"), "period_end"),
