@@ -143,3 +143,24 @@ def test_integrity_keeps_known_symbols(spark):
     facts = spark.createDataFrame([("A", 1), ("B", 2), ("A", 3)], "symbol string, v int")
     known = spark.createDataFrame([("A",)], "symbol string")
     assert sorted(r.v for r in quality.enforce_symbol_integrity(facts, known).collect()) == [1, 3]
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_traded_value_percentiles_within_rank_error(spark, request, which):
+    root = request.getfixturevalue(which)
+    daily = q.price_daily(spark, root).toPandas()
+    master = q.company_master(spark, root).toPandas()[["symbol", "industry"]]
+    v = daily.dropna(subset=["close", "volume"]).merge(master[master.industry.notna()], on="symbol")
+    v["traded"] = v.close.astype(float) * v.volume.astype(float)
+    got = q.peer_median_approx(spark, root).toPandas().set_index("industry")
+    assert set(got.index) == set(v.industry.unique())
+    for ind, g in v.groupby("industry"):
+        vals = np.sort(g.traded.to_numpy())
+        n = len(vals)
+        assert got.loc[ind, "n"] == n
+        for qq, col in ((0.5, "p50"), (0.9, "p90")):
+            value = got.loc[ind, col]
+            assert value in set(vals)
+            lo, hi = np.searchsorted(vals, value, "left") + 1, np.searchsorted(vals, value, "right")
+            exact = math.ceil(qq * n)
+            assert lo - 0.01 * n <= exact <= hi + 0.01 * n

@@ -269,3 +269,46 @@ def test_balance_sheet_matches_brute_force(spark, request, which):
     root = request.getfixturevalue(which)
     cols = st.KEY + [m[0] for m in st.BALANCE_SHEET_MEASURES]
     assert_same(q.balance_sheet(spark, root), brute_balance_sheet(root), cols, st.KEY)
+
+
+def brute_company_master(root):
+    import re as _re
+    pages = pd.read_parquet(f"{root}/company_pages.parquet")
+    hits = pd.read_parquet(f"{root}/search_hits.parquet")
+    pages["sym"] = pages.symbol.map(canon)
+    rows = {}
+    for sym in sorted(s for s in pages.sym.unique() if s):
+        ok = pages[(pages.sym == sym) & (pages.status == 200) & pages.html.notna()].sort_values(["fetched_at", "page_id"])
+        rec = dict(symbol=sym, company_id=None, name=None, sector=None, broad_sector=None, industry=None,
+                   broad_industry=None, market_cap_cr=None, created_at=None, updated_at=None)
+        for p in ok.itertuples(index=False):
+            m = _re.search(r"/api/company/([0-9]+)/", p.html) or _re.search(r'data-company-id="([0-9]+)"', p.html)
+            vals = {"company_id": int(m[1]) if m else None}
+            for f in facts_of_page(p.html, ("profile",)):
+                vals[f["label"]] = f["raw"]
+            cap = (vals.pop("market_cap", None) or "").strip().replace(",", "")
+            vals["market_cap_cr"] = float(Decimal(cap).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) \
+                if re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)", cap) else None
+            for k, v in vals.items():
+                if v is not None:
+                    rec[k] = v
+            rec["created_at"] = rec["created_at"] or p.fetched_at
+            rec["updated_at"] = p.fetched_at
+        h = hits[(hits.service == "company") & (hits["query"].str.strip().str.upper() == sym)].copy()
+        slug = None
+        if len(h):
+            h["slug"] = h.target.map(lambda t: _re.sub(r"^/+|/+$", "", _re.sub(r"/consolidated$", "", _re.sub(
+                "/consolidated/", "/", _re.sub(r"^/?company/", "", t)))))
+            h["miss"] = h.slug.str.upper() != sym
+            slug = h.sort_values(["miss", "rank", "slug"]).iloc[0].slug
+        rec["slug"] = slug
+        rows[sym] = rec
+    return pd.DataFrame(list(rows.values()))
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_company_master_matches_brute_force(spark, request, which):
+    root = request.getfixturevalue(which)
+    cols = ["symbol", "company_id", "slug", "name", "sector", "broad_sector", "industry", "broad_industry",
+            "market_cap_cr", "created_at", "updated_at"]
+    assert_same(q.company_master(spark, root), brute_company_master(root), cols, ["symbol"])
