@@ -312,3 +312,67 @@ def test_company_master_matches_brute_force(spark, request, which):
     cols = ["symbol", "company_id", "slug", "name", "sector", "broad_sector", "industry", "broad_industry",
             "market_cap_cr", "created_at", "updated_at"]
     assert_same(q.company_master(spark, root), brute_company_master(root), cols, ["symbol"])
+
+
+def brute_extra_metrics(root):
+    import json
+    pages = pd.read_parquet(f"{root}/company_pages.parquet")
+    by_id = pages.set_index("page_id")
+    pay = pd.read_parquet(f"{root}/schedule_payloads.parquet")
+    pay = pay[pay.statement == "quarters"].assign(sym=lambda d: d.symbol.map(canon))
+    aliases = {a for m in st.QUARTERLY_MEASURES for a in m[1]}
+    best = {}
+
+    def put(key, order, value, sort_order):
+        if key not in best or best[key][0] < order:
+            best[key] = (order, value, sort_order)
+
+    for pid, sym, cons in set(chosen_pages(pages)):
+        html = by_id.loc[pid, "html"]
+        if html is None:
+            continue
+        fetched = by_id.loc[pid, "fetched_at"]
+        for f in facts_of_page(html, ("cell",)):
+            if f["section"] != "quarters" or "Raw PDF" in f["label"] or f["label"] in aliases or f["label"] == "":
+                continue
+            p = period(f["header"], "quarters")
+            if p is None:
+                continue
+            landed = pay[(pay.sym == sym) & (pay.is_consolidated == cons) & (pay.parent_label == f["label"])]
+            parent = "Extra Metrics – " + f["label"]
+            if len(landed) == 0:
+                put((sym, p[0], cons, parent, f["label"]), (fetched, pid), number(f["raw"], "percent", 2, 18), 0)
+                continue
+            for r in landed.itertuples(index=False):
+                try:
+                    obj = json.loads(r.payload) if r.payload else None
+                except ValueError:
+                    obj = None
+                if not isinstance(obj, dict) or "html" in obj:
+                    continue
+                for pos, (item, periods) in enumerate(obj.items()):
+                    if not isinstance(periods, dict):
+                        continue
+                    for key, val in periods.items():
+                        if not re.fullmatch(r"[A-Za-z]{3}([ -]\d{4}|-\d{2})", key.strip()):
+                            continue
+                        pe = period(key, "quarters")
+                        if pe is None:
+                            continue
+                        raw = None if val is None else (val if isinstance(val, str) else json.dumps(val))
+                        put((sym, pe[0], cons, parent, item[:100]), (r.fetched_at, r.payload_id),
+                            number(raw, "percent", 2, 18), pos)
+    return pd.DataFrame([dict(symbol=k[0], period_end=k[1], is_consolidated=k[2], parent_label=k[3], item_label=k[4],
+                              value=v[1], sort_order=v[2]) for k, v in best.items()])
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_extra_metrics_match_brute_force(spark, request, which):
+    root = request.getfixturevalue(which)
+    key = ["symbol", "period_end", "is_consolidated", "parent_label", "item_label"]
+    want = brute_extra_metrics(root)
+    got = q.route_extra_metrics(spark, root)
+    if len(want) == 0:
+        assert got.count() == 0
+    else:
+        assert_same(got, want, key + ["value", "sort_order"], key)

@@ -344,8 +344,12 @@ def extra_metrics(pages: DataFrame, payloads: DataFrame, facts=None) -> DataFram
     sched = object_schedule_cells(payloads).filter(F.col("statement") == "quarters")
     sched = sched.withColumn("period_end", month_year_end("header")).filter(F.col("period_end").isNotNull()) \
                  .withColumnRenamed("parent_label", "label")
+    # A label is routed to its breakdown whenever a quarterly payload for it was landed,
+    # whatever that payload holds (an empty or markup payload then yields no items).
+    landed = payloads.filter(F.col("statement") == "quarters").select(
+        canonical_symbol("symbol").alias("symbol"), "is_consolidated", F.col("parent_label").alias("label")).distinct()
     with_sched = unmapped.select("symbol", "is_consolidated", "label").distinct() \
-        .join(sched.select("symbol", "is_consolidated", "label").distinct(), ["symbol", "is_consolidated", "label"])
+        .join(landed, ["symbol", "is_consolidated", "label"])
     own = unmapped.join(with_sched, ["symbol", "is_consolidated", "label"], "left_anti").select(
         "symbol", "period_end", "is_consolidated", "label", F.col("label").alias("item_label"),
         numeric.percent("raw", AMOUNT).alias("value"), F.lit(0).cast("smallint").alias("sort_order"),
