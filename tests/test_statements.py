@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+import math
 import datetime as dt
 import re
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
@@ -376,3 +377,23 @@ def test_extra_metrics_match_brute_force(spark, request, which):
         assert got.count() == 0
     else:
         assert_same(got, want, key + ["value", "sort_order"], key)
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_backfill_capex_from_items(spark, request, which):
+    root = request.getfixturevalue(which)
+    items = q.statement_items(spark, root).toPandas()
+    cand = items[(items.statement == "cash-flow") & (items.parent_label == st.CAPEX_PARENT)
+                 & items.item_label.isin(st.CAPEX_ITEM_LABELS) & items.value.notna()]
+    first = {}
+    for r in cand.sort_values(["sort_order", "item_label"]).itertuples(index=False):
+        k = (r.symbol, r.period_end, r.period_type, r.is_consolidated)
+        first.setdefault(k, abs(float(r.value)))
+    got = q.backfill_capex(spark, root).toPandas()
+    for r in got.itertuples(index=False):
+        k = (r.symbol, r.period_end, r.period_type, r.is_consolidated)
+        item = first.get(k)
+        assert (r.capex_item is None and item is None) or math.isclose(float(r.capex_item), item)
+        rep = None if r.capex_reported is None else float(r.capex_reported)
+        want = rep if rep is not None else item
+        assert (r.capex is None and want is None) or math.isclose(float(r.capex), want)
