@@ -37,12 +37,17 @@ def _land(spark: SparkSession, root: str) -> Landing:
     return Landing(spark, root)
 
 
+# Version of the stored layout and merge rules; a new value starts a fresh namespace, so
+# tables written under older rules are never merged with new ones.
+STORE_LAYOUT = "3"
+
+
 def _store(spark: SparkSession, root: str, store: str | None) -> TableStore | None:
-    """The warehouse for tables loaded from `root` (one namespace per landing folder)."""
+    """The warehouse for tables loaded from `root` (one namespace per landing folder and layout)."""
     s = store_for(spark, store)
     if s is None:
         return None
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    tag = hashlib.sha1(f"{STORE_LAYOUT}:{root.rstrip('/')}".encode()).hexdigest()[:12]
     return TableStore(spark, f"{s.root}/{tag}")
 
 
