@@ -274,7 +274,7 @@ def extract_statement_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_schedule_cells(spark: SparkSession, root: str) -> DataFrame:
-    return schedule_cells(_land(spark, root).schedule_payloads)
+    return schedule_cells(_land(spark, root).schedule_payloads).drop("fetched_at")
 
 
 def extract_company_profile(spark: SparkSession, root: str) -> DataFrame:
