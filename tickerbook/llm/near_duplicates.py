@@ -7,9 +7,9 @@ documents agree in a register with the probability of their probability Jaccard
 runs advance arrival by arrival, and a run stops once its time is past every register's.
 
 Bands of equal registers name candidates.  In each bucket every document is compared with the
-bucket's first; once components are known, the members of different components in one bucket are
-compared too, so no candidate pair between different groups is left out and a large group costs
-one comparison a member.  A link needs a Jaccard similarity of `SIMILARITY` between the exact
+bucket's first.  Once components are known, members of different components in one bucket are
+compared too: all of them in buckets of up to `SMALL`, and in larger ones each with two members
+drawn anew for every bucket, so a large group costs a few comparisons a member.  A link needs a Jaccard similarity of `SIMILARITY` between the exact
 sets of runs.  Documents of equal words are one entry throughout.
 
 Defined results: a null or blank text has no runs and links with nothing; a null doc_id is an id
@@ -32,6 +32,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, BAND_SIZE = 24, 5
 REGISTERS = BANDS * BAND_SIZE
+SMALL = 32
 SLICE = 1 << 19
 
 
@@ -51,12 +52,18 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     grouped = buckets.join(heads.select("key"), "key").join(groups, F.col("words") == F.col("id"), "left").select(
         "key", "words", F.coalesce("component", "words").alias("component"))
-    mixed = grouped.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
+    mixed = grouped.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n")).where("lo < hi").select("key", "n")
     mixed = written(grouped.join(mixed, "key"), "mixed-buckets")
-    other = mixed.select("key", F.col("words").alias("b"), F.col("component").alias("other"))
-    across = mixed.join(other, "key").where("component < other").select(F.col("words").alias("a"), "b").distinct()
+    small = mixed.where(F.col("n") <= SMALL)
+    other = small.select("key", F.col("words").alias("b"), F.col("component").alias("other"))
+    across = small.join(other, "key").where("component < other").select(F.col("words").alias("a"), "b")
+    order, entry = F.xxhash64("words", "key"), F.struct("words", "component")
+    drawn = mixed.where(F.col("n") > SMALL).groupBy("key").agg(F.min_by(entry, order).alias("x"), F.max_by(entry, order).alias("y")).select(
+        "key", F.explode(F.array("x", "y")).alias("drawn"))
+    across = across.unionByName(mixed.join(drawn, "key").where("component <> drawn.component").select(
+        F.col("words").alias("a"), F.col("drawn.words").alias("b"))).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     across = across.join(pairs.select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y")),
-                         (F.least("a", "b") == F.col("x")) & (F.greatest("a", "b") == F.col("y")), "left_anti")
+                         (F.col("a") == F.col("x")) & (F.col("b") == F.col("y")), "left_anti")
     links = links.unionByName(written(_verified(across, bodies, similarity), "text-links"))
 
     ids = first.withColumnRenamed("doc", "head")
