@@ -166,42 +166,52 @@ def adx_series(high, low, close, n=14):
 
 
 def supertrend_series(high, low, close, n=10, k=3.0):
-    """Supertrend line and direction; bands compare against the previous raw bands."""
-    atr = ewm(_tr(high, low, close), 1.0 / n)
-    mid = (high + low) / 2.0
-    upper, lower = mid + k * atr, mid - k * atr
-    size = len(close)
-    line = np.full(size, np.nan)
-    direction = np.full(size, np.nan)
-    for i in range(1, size):
-        u, lo = upper[i], lower[i]
-        if np.isnan(u) or np.isnan(lo):
-            continue
-        pu = upper[i - 1] if not np.isnan(upper[i - 1]) else u
-        pl = lower[i - 1] if not np.isnan(lower[i - 1]) else lo
-        pc = close[i - 1]
-        fu = u if (u < pu or pc > pu) else pu
-        fl = lo if (lo > pl or pc < pl) else pl
-        prev_line = line[i - 1]
-        c = close[i]
-        if np.isnan(prev_line) or prev_line == pu:
-            line[i], direction[i] = (fu, -1.0) if c <= fu else (fl, 1.0)
-        else:
-            line[i], direction[i] = (fl, 1.0) if c >= fl else (fu, -1.0)
-    return line, direction
-
+    """Supertrend line and direction, without a loop over the days.
 
-def recurrences(pdf: pd.DataFrame, st_n: int = 10, st_k: float = 3.0) -> pd.DataFrame:
-    """All recursive indicators for one symbol's rows (any order in, date order out)."""
+    Every day's final bands follow from its own and the previous day's raw bands.  What passes
+    from day to day is the side of the line, so each day is a map from the previous side to the
+    next: it sets the side, keeps it or flips it.  A day's side is the one last set, flipped
+    once for every flip since.
+    """
+    reach = k * ewm(_tr(high, low, close), 1.0 / n)
+    raw = np.stack([(high + low) / 2.0 + reach, (high + low) / 2.0 - reach])
+    before = np.concatenate([raw[:, :1], raw[:, :-1]], axis=1)
+    before = np.where(np.isnan(before), raw, before)
+    close_before = np.concatenate([close[:1], close[:-1]])
+    moved = np.stack([(raw[0] < before[0]) | (close_before > before[0]), (raw[1] > before[1]) | (close_before < before[1])])
+    final = np.where(moved, raw, before)
+    live = ~np.isnan(raw).any(axis=0)
+    live[:1] = False
+
+    leaves_upper, holds_lower = ~(close <= final[0]), close >= final[1]
+    # A line that equals the previous upper band is judged by the upper band, any other by the lower.
+    at_upper = np.concatenate([np.zeros((2, 1), bool), final[:, :-1] == before[0, 1:]], axis=1)
+    from_below, from_above = np.where(at_upper, leaves_upper, holds_lower)
+    starts = live & ~np.concatenate([[False], live[:-1]])
+    is_set = starts | (from_below == from_above) | ~live
+    value = np.where(starts, leaves_upper, from_below)
+    last_set = np.maximum.accumulate(np.where(is_set, np.arange(len(close)), 0))
+    flips = np.cumsum(~is_set & from_below)
+    rising = value[last_set] ^ ((flips - flips[last_set]) % 2 == 1)
+    line = np.where(live, np.where(rising, final[1], final[0]), np.nan)
+    return line, np.where(live, np.where(rising, 1.0, -1.0), np.nan)
+
+
+def recurrences(pdf: pd.DataFrame, wanted: list[str], st_n: int = 10, st_k: float = 3.0) -> pd.DataFrame:
+    """The recursive indicators among `wanted` for one symbol's rows (any order in, date order out)."""
     pdf = pdf.sort_values("date", kind="mergesort").reset_index(drop=True)
-    close = pdf["close"].to_numpy(dtype="float64")
-    high = pdf["high"].to_numpy(dtype="float64")
-    low = pdf["low"].to_numpy(dtype="float64")
-    pdf["ema_21"] = ema_series(close, 21)
-    pdf["macd"], pdf["macd_signal"], pdf["macd_hist"] = macd_series(close)
-    pdf["rsi_14"] = rsi_series(close)
-    pdf["plus_di"], pdf["minus_di"], pdf["adx_14"] = adx_series(high, low, close)
-    pdf["supertrend"], pdf["supertrend_dir"] = supertrend_series(high, low, close, st_n, st_k)
+    high, low, close = (pdf[c].to_numpy(dtype="float64") for c in ("high", "low", "close"))
+    groups = {
+        ("ema_21",): lambda: [ema_series(close, 21)],
+        ("macd", "macd_signal", "macd_hist"): lambda: macd_series(close),
+        ("rsi_14",): lambda: [rsi_series(close)],
+        ("plus_di", "minus_di", "adx_14"): lambda: adx_series(high, low, close),
+        ("supertrend", "supertrend_dir"): lambda: supertrend_series(high, low, close, st_n, st_k),
+    }
+    for names, compute in groups.items():
+        if not set(names).isdisjoint(wanted):
+            for name, values in zip(names, compute()):
+                pdf[name] = values
     return pdf
 
 
@@ -223,7 +233,7 @@ def recurrent_pass(df: DataFrame, out_cols: list[str], st_n: int = 10, st_k: flo
     schema = _schema(out_cols, types)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        res = recurrences(pdf, st_n, st_k)
+        res = recurrences(pdf, out_cols, st_n, st_k)
         res = res.replace([np.inf, -np.inf], np.nan)
         out = res[out_cols].copy()
         if "supertrend_dir" in out_cols:

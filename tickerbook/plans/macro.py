@@ -50,8 +50,8 @@ def market_snapshot(feed: DataFrame) -> DataFrame:
          .when(F.col("asset_class").isin("fx", "commodity"), F.lit(FOREX_COMMODITIES)).alias("table_name"),
         F.to_date(F.from_utc_timestamp("run_at", "+05:30")).alias("snapshot_date"),
         "instrument", "run_at",
-        price.cast("decimal(16,6)").alias("last_price"),
-        change.cast("decimal(8,4)").alias("change_pct"),
+        price.try_cast("decimal(16,6)").alias("last_price"),
+        change.try_cast("decimal(8,4)").alias("change_pct"),
         F.when(change > 0, F.lit("^")).when(change <= 0, F.lit("v")).alias("direction"),
     ).filter(F.col("table_name").isNotNull())
     # Two runs on one snapshot date: the first run wins (insert-if-absent).
@@ -95,7 +95,7 @@ def macro_indicators(payloads: DataFrame) -> DataFrame:
     year = F.col("o.date").try_cast("double").try_cast("smallint")
     out = first.select(F.col("fetched_on").alias("snapshot_date"), F.col("name").alias("indicator_name"),
                        F.lit("World Bank").alias("source"),
-                       F.round(F.col("o.value"), 4).cast("decimal(16,4)").alias("value"),
+                       F.round(F.col("o.value"), 4).try_cast("decimal(16,4)").alias("value"),
                        year.alias("year"), F.coalesce(year, F.lit(0).cast("smallint")).alias("year_key"))
     keys = ["snapshot_date", "indicator_name", "year_key"]
     return merges.earliest_per_key(out, keys, ["value"], ["source", "value", "year"]) \

@@ -229,7 +229,7 @@ def derive_net_debt(bs: DataFrame) -> DataFrame:
     """A missing net debt becomes round(borrowings - cash_equivalents, 2) when both exist."""
     derived = F.col("net_debt").isNull() & F.col("borrowings").isNotNull() & F.col("cash_equivalents").isNotNull()
     return bs.withColumn("derived", derived).withColumn(
-        "net_debt", F.when(derived, F.round(F.col("borrowings") - F.col("cash_equivalents"), 2).cast(AMOUNT))
+        "net_debt", F.when(derived, F.round(F.col("borrowings") - F.col("cash_equivalents"), 2).try_cast(AMOUNT))
         .otherwise(F.col("net_debt")))
 
 
@@ -278,7 +278,7 @@ def shareholding(pages: DataFrame, facts=None) -> DataFrame:
     wide = pivot_measures(cells, SHAREHOLDING_MEASURES, "shareholding", None)
     cols = [m[0] for m in SHAREHOLDING_MEASURES]
     sh = latest_fetch(wide, ["symbol", "period_end"], cols)
-    inst = F.round(F.col("fii_pct") + F.col("dii_pct"), 4).cast(PCT)
+    inst = F.round(F.col("fii_pct") + F.col("dii_pct"), 4).try_cast(PCT)
     return sh.select("symbol", "period_end", "promoter_pct", "fii_pct", "dii_pct", "public_pct", "government_pct",
                      "others_pct", inst.alias("total_institutional_pct"), "num_shareholders")
 

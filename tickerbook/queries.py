@@ -8,7 +8,7 @@ Load jobs also publish their table when a warehouse is known: the `store`
 argument, else the session's `spark.tickerbook.warehouse`, else
 `<spark.checkpoint.dir>/warehouse`.  Publishing applies the table's merge rule
 (overwrite, insert-if-absent, patch or append-on-change), adds stub companies
-for unknown symbols first, and returns the stored table.  Without a warehouse
+for unknown symbols first, and returns the rows just computed.  Without a warehouse
 the job is a pure query.
 """
 
@@ -61,7 +61,10 @@ def _stub_unknown(ts: TableStore, facts: DataFrame) -> None:
 
 
 def _publish(spark, root, store, name, df, rule, keys, order=None, facts=True, findings=None):
-    """Publish `df` as table `name` with its merge rule; `findings(df)` rows go to `<name>_missing_values`."""
+    """Publish `df` as table `name` with its merge rule and return it, without what was stored before.
+
+    `findings(df)` rows go to `<name>_missing_values`.
+    """
     ts = _store(spark, root, store)
     if ts is None:
         return df
@@ -71,11 +74,8 @@ def _publish(spark, root, store, name, df, rule, keys, order=None, facts=True, f
         _stub_unknown(ts, df)
     if findings is not None:
         ts.write(f"{name}_missing_values", findings(df))
-    if rule == "overwrite":
-        return ts.overwrite(name, df, keys, order=order)
-    if rule == "insert_new":
-        return ts.insert_new(name, df, keys, order=order)
-    raise ValueError(rule)
+    {"overwrite": ts.overwrite, "insert_new": ts.insert_new}[rule](name, df, keys, order=order)
+    return df
 
 
 # ------------------------------------------------------------------ market data
@@ -235,13 +235,10 @@ def load_market_snapshot(spark: SparkSession, root: str, store: str | None = Non
     ts = _store(spark, root, store)
     if ts is None:
         return snap
-    keys = ["snapshot_date", "instrument"]
-    out = None
+    snap = materialize(snap)
     for table in (macro.MARKET_INDICES, macro.FOREX_COMMODITIES):
-        part = ts.insert_new(table, snap.filter(F.col("table_name") == table).drop("table_name"), keys)
-        part = part.select(F.lit(table).alias("table_name"), *part.columns)
-        out = part if out is None else out.unionByName(part)
-    return out
+        ts.insert_new(table, snap.filter(F.col("table_name") == table).drop("table_name"), ["snapshot_date", "instrument"])
+    return snap
 
 
 def load_policy_rates(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -406,7 +403,8 @@ def load_quarterly_results(spark: SparkSession, root: str, store: str | None = N
     extra = route_extra_metrics(spark, root)
     ts.overwrite("quarterly_results_items", extra.withColumn("period_type", F.lit(None).cast("string")),
                  ["symbol", "period_end", "is_consolidated", "parent_label", "item_label"])
-    return ts.overwrite("quarterly_results", out, ["symbol", "period_end", "is_consolidated"])
+    ts.overwrite("quarterly_results", out, ["symbol", "period_end", "is_consolidated"])
+    return out
 
 
 def route_extra_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -428,12 +426,9 @@ def load_statement_items(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, st
     out = materialize(out)
     _stub_unknown(ts, out)
     keys = ["symbol", "period_end", "period_type", "is_consolidated", "parent_label", "item_label"]
-    parts = None
     for statement, table in st.ITEM_TABLES.items():
-        part = ts.overwrite(table, out.filter(F.col("statement") == statement).drop("statement"), keys)
-        part = part.select(F.lit(statement).alias("statement"), *part.columns)
-        parts = part if parts is None else parts.unionByName(part)
-    return parts
+        ts.overwrite(table, out.filter(F.col("statement") == statement).drop("statement"), keys)
+    return out
 
 
 def shareholding(spark: SparkSession, root: str) -> DataFrame:
@@ -547,7 +542,8 @@ def summarize_runs(spark: SparkSession, root: str, store: str | None = None) ->
     if ts is None:
         return out
     out = materialize(out)
-    ts.append("etl_run_log", out)
+    logged = ts.read("etl_run_log")
+    ts.append("etl_run_log", out if logged is None else out.join(logged.select("run_id"), "run_id", "left_anti").select(*out.columns))
     return out
 
 

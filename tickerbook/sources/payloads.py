@@ -50,7 +50,7 @@ def schedule_cells(payloads: DataFrame) -> DataFrame:
             .withColumn("tds", F.regexp_extract_all("tr", F.lit(r"(?s)<td[^>]*>(.*?)</td>"), 1))
             .filter(F.size("tds") > 0)
             .withColumn("item_label", _cell_text(F.element_at("tds", 1)))
-            .select("*", F.posexplode(F.slice("tds", 2, 100000)).alias("col_idx", "cell"))
+            .select("*", F.posexplode(F.slice("tds", F.lit(2), F.size("tds"))).alias("col_idx", "cell"))
             .select("payload_id", "symbol", "statement", "is_consolidated", "parent_label", "fetched_at",
                     "item_label", F.col("sort_order").cast("int").alias("sort_order"),
                     F.lit(None).cast("string").alias("period"), F.col("col_idx").cast("int").alias("col_idx"),
