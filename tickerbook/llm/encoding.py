@@ -20,7 +20,7 @@ import pyarrow as pa
 from tickerbook.llm.words import BYTE_BASE, run_hashes, text_slices
 
 #: Pieces kept by a worker process; past this it starts its cache anew.
-CACHE_PIECES = 2_000_000
+CACHE_PIECES = 1_000_000
 
 
 LETTER = np.zeros(256, bool)

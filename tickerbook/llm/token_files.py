@@ -1,6 +1,6 @@
 """Token files: ids of whole documents, compressed by Re-Pair grammars, with random access.
 
-Documents are written in ascending doc_id order in shards of about two megabytes of text.  In
+Documents are written in ascending doc_id order in shards of about a megabyte of text.  In
 each shard, frequent pairs of neighbouring ids are replaced by new symbols, again and again;
 the shard stores these rules, how many ids each symbol expands to, and the remaining symbols.
 A document's ids are found from these lengths without expanding what stands before it.

@@ -35,6 +35,7 @@ FEATURES = 512
 LEAST_DOCS = 5
 SIZES = (4, 5, 6)
 THRESHOLD = 0.3
+CACHED = 300_000
 
 
 @dataclass
@@ -78,7 +79,8 @@ def present(cache: PieceCache, offsets: np.ndarray, data: np.ndarray) -> tuple[n
 def train(labelled: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """Fit on `labelled` (doc_id, text, toxic 0 or 1), at most `sample` documents of each class."""
     keyed = labelled.select("text", "toxic", F.xxhash64("doc_id", "text").alias("h"))
-    chosen = written(keyed.where("toxic = 1").orderBy("h").limit(sample).unionByName(keyed.where("toxic = 0").orderBy("h").limit(sample)), "labelled")
+    chosen = keyed.where("toxic = 1").orderBy("h").limit(sample).unionByName(keyed.where("toxic = 0").orderBy("h").limit(sample))
+    chosen = written(chosen.repartition("h"), "labelled")
     totals = {r["toxic"]: r["count"] for r in chosen.groupBy("toxic").count().collect()}
     bad, good = totals.get(1, 0), totals.get(0, 0)
     if not bad or not good:
@@ -86,7 +88,7 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
         return ToxicityModel(np.full(BUCKETS, -1), np.zeros(0), float(np.log(share + 1e-12) - np.log(1 - share + 1e-12)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, n = PieceCache(piece_starts, lambda v, k: grams(v, k, None), np.uint32), np.zeros((2, BUCKETS), np.int64)
+        cache, n = PieceCache(piece_starts, lambda v, k: grams(v, k, None), np.uint32, CACHED), np.zeros((2, BUCKETS), np.int64)
         for batch in batches:
             toxic = batch.column("toxic").to_numpy()
             for row, offsets, data in text_slices(batch.column("text")):
@@ -105,7 +107,7 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     ratio = np.log((a[best] + 1) / (bad + 2)) - np.log((b[best] + 1) / (good + 2))
 
     def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = PieceCache(piece_starts, lambda v, k: grams(v, k, feature), np.uint32)
+        cache = PieceCache(piece_starts, lambda v, k: grams(v, k, feature), np.uint32, CACHED)
         for batch in batches:
             for row, offsets, data in text_slices(batch.column("text")):
                 text, found = present(cache, offsets, data)
@@ -143,7 +145,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     columns = docs.columns
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = PieceCache(piece_starts, lambda v, k: grams(v, k, model.feature), np.uint32)
+        cache = PieceCache(piece_starts, lambda v, k: grams(v, k, model.feature), np.uint32, CACHED)
         for batch in batches:
             for row, offsets, data in text_slices(batch.column("text")):
                 text, found = present(cache, offsets, data)
