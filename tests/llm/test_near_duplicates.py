@@ -84,3 +84,16 @@ def test_components(spark):
     got = {r.id: r.component for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(41)} | {90: 90, 95: 90, 100: 90}
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_large_group_of_loosely_similar_texts(spark):
+    """Copies of one text with edits of their own, so that many share buckets but few are similar enough."""
+    rng = random.Random(8)
+    base = [f"w{k}" for k in range(60)]
+    rows = []
+    for i in range(400):
+        copy = list(base)
+        for k in rng.sample(range(60), rng.choice([0, 1, 2, 3])):
+            copy[k] = f"own{i}" if rng.random() < 0.7 else f"common{k}"
+        rows.append((i, " ".join(copy)))
+    check(spark, rows)

@@ -6,11 +6,13 @@ each arrival falls into a random register; a register keeps the run that arrives
 documents agree in a register with the probability of their probability Jaccard similarity.  All
 runs advance arrival by arrival, and a run stops once its time is past every register's.
 
-Bands of equal registers name candidates.  In each bucket every document is compared with the
-bucket's first.  Once components are known, members of different components in one bucket are
-compared too: all of them in buckets of up to `SMALL`, and in larger ones each with two members
-drawn anew for every bucket, so a large group costs a few comparisons a member.  A link needs a Jaccard similarity of `SIMILARITY` between the exact
-sets of runs.  Documents of equal words are one entry throughout.
+Bands of equal registers name candidates, and a link needs a Jaccard similarity of `SIMILARITY`
+between the exact sets of runs.  In each bucket every document is compared with the bucket's first,
+so a large group costs one comparison a member.  Documents that still share a bucket with another
+component are then joined on their rarest runs (prefix filter): two sets as similar as that must
+share one of them, early enough in both.  This finds every such link without listing a bucket's
+pairs.  Documents of equal words are one entry throughout.
+
 
 Defined results: a null or blank text has no runs and links with nothing; a null doc_id is an id
 of its own that sorts first; rows that share a doc_id share one result, by links of any of them.
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerbook.llm.shared import components, id_or_lowest, written
@@ -32,7 +34,6 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, BAND_SIZE = 24, 5
 REGISTERS = BANDS * BAND_SIZE
-SMALL = 32
 SLICE = 1 << 19
 
 
@@ -45,25 +46,15 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     buckets = written(entries.select("words", F.posexplode("bands").alias("band", "key")).select("words", F.xxhash64("band", "key").alias("key")), "buckets")
     bodies = texts.join(first, "doc").select("words", "doc", "text")
 
-    heads = buckets.groupBy("key").agg(F.min("words").alias("a"), F.count("*").alias("n")).where("n > 1")
-    pairs = buckets.join(heads, "key").where("words <> a").select("a", F.col("words").alias("b")).distinct()
+    heads = buckets.groupBy("key").agg(F.min("words").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
+    members = written(buckets.join(heads, "key"), "shared-buckets")
+    pairs = members.where("words <> a").select("a", F.col("words").alias("b")).distinct()
     links = written(_verified(pairs, bodies, similarity), "text-links")
-    groups = components(links)
-
-    grouped = buckets.join(heads.select("key"), "key").join(groups, F.col("words") == F.col("id"), "left").select(
-        "key", "words", F.coalesce("component", "words").alias("component"))
-    mixed = grouped.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n")).where("lo < hi").select("key", "n")
-    mixed = written(grouped.join(mixed, "key"), "mixed-buckets")
-    small = mixed.where(F.col("n") <= SMALL)
-    other = small.select("key", F.col("words").alias("b"), F.col("component").alias("other"))
-    across = small.join(other, "key").where("component < other").select(F.col("words").alias("a"), "b")
-    order, entry = F.xxhash64("words", "key"), F.struct("words", "component")
-    drawn = mixed.where(F.col("n") > SMALL).groupBy("key").agg(F.min_by(entry, order).alias("x"), F.max_by(entry, order).alias("y")).select(
-        "key", F.explode(F.array("x", "y")).alias("drawn"))
-    across = across.unionByName(mixed.join(drawn, "key").where("component <> drawn.component").select(
-        F.col("words").alias("a"), F.col("drawn.words").alias("b"))).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    across = across.join(pairs.select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y")),
-                         (F.col("a") == F.col("x")) & (F.col("b") == F.col("y")), "left_anti")
+
+    placed = members.join(components(links), F.col("words") == F.col("id"), "left").select("key", "words", F.coalesce("component", "words").alias("component"))
+    mixed = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
+    rest = written(placed.join(mixed, "key").select("words", "component").distinct(), "mixed-buckets")
+    across = _sharing_rare_shingles(rest, bodies, similarity)
     links = links.unionByName(written(_verified(across, bodies, similarity), "text-links"))
 
     ids = first.withColumnRenamed("doc", "head")
@@ -77,6 +68,35 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     return found.select("doc_id", null_id.alias("component_id"), (component == F.col("id")).alias("kept"))
 
 
+def _sharing_rare_shingles(entries: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of `entries` (words, component) in different components that can be similar enough; none that is gets lost.
+
+    With every text's shingles in one order, rarest first, the texts of a pair have at most the
+    shingles from their first common one onwards in common.
+    """
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, offsets, data in text_slices(batch.column("text"), SLICE):
+                sets = _sets_of(data, offsets)
+                sizes = np.array([len(s) for s in sets])
+                of = pa.array(np.repeat(np.arange(row, row + len(sets)), sizes))
+                yield pa.RecordBatch.from_pydict({
+                    "words": batch.column("words").take(of), "component": batch.column("component").take(of),
+                    "size": pa.array(np.repeat(sizes, sizes)), "shingle": pa.array(np.concatenate(sets).view(np.int64))})
+
+    texts = bodies.join(entries, "words").select("words", "component", "text")
+    shingles = written(texts.mapInArrow(explode, "words long, component long, size long, shingle long"), "shingles")
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi")).where("n > 1")
+    text = Window.partitionBy("words")
+    rank = F.row_number().over(text.orderBy("n", "shingle")) - F.count("*").over(text)
+    left = shingles.join(shared, "shingle").withColumn("left", 1 - rank).where(
+        F.col("left") >= F.col("size") * similarity - 1e-6).where("lo < hi").select("shingle", "words", "component", "size", "left")
+    right = left.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("words", "component", "size", "left")))
+    enough = (F.col("size") + F.col("size_b")) * (similarity / (1 + similarity)) - 1e-6
+    return left.join(right, "shingle").where((F.col("component") < F.col("component_b")) & (F.least("left", "left_b") >= enough)).select(
+        F.col("words").alias("a"), F.col("words_b").alias("b")).distinct()
+
+
 def _verified(pairs: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough."""
     left = bodies.select(F.col("words").alias("a"), F.col("text").alias("text_a"))
@@ -102,12 +122,16 @@ def _sets(texts: pa.Array) -> list[np.ndarray]:
     """The different shingles of every text."""
     out = []
     for _, offsets, data in text_slices(texts):
-        shingles, text_of, _ = _shingles(data, offsets)
-        bounds = np.searchsorted(text_of, np.arange(len(offsets)))
-        out += [np.unique(shingles[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        out += _sets_of(data, offsets)
     return out
 
 
+def _sets_of(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    shingles, text_of, _ = _shingles(data, offsets)
+    bounds = np.searchsorted(text_of, np.arange(len(offsets)))
+    return [np.unique(shingles[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
 def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every text's shingles in order, the text of each, and a hash of each text's words (0: no words)."""
     _, _, words, rows = word_hashes(data, offsets)
