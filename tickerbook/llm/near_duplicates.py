@@ -10,8 +10,10 @@ Bands of equal registers name candidates, and a link needs a Jaccard similarity
 between the exact sets of runs.  In each bucket every document is compared with the bucket's first,
 so a large group costs one comparison a member.  Documents that still share a bucket with another
 component are then joined on their rarest runs (prefix filter): two sets as similar as that must
-share one of them, early enough in both.  This finds every such link without listing a bucket's
-pairs.  Documents of equal words are one entry throughout.
+share one of them, early enough in both.  Each is first compared with the most typical holder of
+the run, which joins most of a large group at one comparison a member, and then with those still
+in other components, so that no link between components is lost.  Documents of equal words are one
+entry throughout.
 
 
 Defined results: a null or blank text has no runs and links with nothing; a null doc_id is an id
@@ -35,6 +37,7 @@ SIMILARITY = 0.8
 BANDS, BAND_SIZE = 24, 5
 REGISTERS = BANDS * BAND_SIZE
 SLICE = 1 << 19
+PLACE = ["words", "component", "size", "left"]
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -54,7 +57,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     placed = members.join(components(links), F.col("words") == F.col("id"), "left").select("key", "words", F.coalesce("component", "words").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
     rest = written(placed.join(mixed, "key").select("words", "component").distinct(), "mixed-buckets")
-    across = _sharing_rare_shingles(rest, bodies, similarity)
+    rare = written(_rare_shingles(rest, bodies, similarity), "rare-shingles")
+    typical = rare.groupBy("shingle").agg(F.max_by(F.struct(*PLACE), F.struct("typical", "words")).alias("other"))
+    links = links.unionByName(written(_verified(_across(rare, typical, similarity), bodies, similarity), "text-links"))
+
+    groups = written(components(links), "text-groups")
+    rare = rare.join(groups.withColumnRenamed("component", "now"), F.col("words") == F.col("id"), "left").withColumn("component", F.coalesce("now", "words"))
+    rare = written(rare.select("shingle", *PLACE), "rare-shingles")
+    mixed = rare.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("shingle")
+    rare = rare.join(mixed, "shingle")
+    across = _across(rare, rare.select("shingle", F.struct(*PLACE).alias("other")), similarity)
     links = links.unionByName(written(_verified(across, bodies, similarity), "text-links"))
 
     ids = first.withColumnRenamed("doc", "head")
@@ -68,11 +80,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     return found.select("doc_id", null_id.alias("component_id"), (component == F.col("id")).alias("kept"))
 
 
-def _sharing_rare_shingles(entries: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of `entries` (words, component) in different components that can be similar enough; none that is gets lost.
+def _rare_shingles(entries: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of `entries` (words, component) that others hold too: enough to meet every similar text in one.
 
-    With every text's shingles in one order, rarest first, the texts of a pair have at most the
-    shingles from their first common one onwards in common.
+    `left` counts the text's shingles from this one onwards, in one order for all texts, rarest
+    first; `typical` is high for texts made of common shingles.
     """
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,13 +100,19 @@ def _sharing_rare_shingles(entries: DataFrame, bodies: DataFrame, similarity: fl
     shingles = written(texts.mapInArrow(explode, "words long, component long, size long, shingle long"), "shingles")
     shared = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi")).where("n > 1")
     text = Window.partitionBy("words")
-    rank = F.row_number().over(text.orderBy("n", "shingle")) - F.count("*").over(text)
-    left = shingles.join(shared, "shingle").withColumn("left", 1 - rank).where(
-        F.col("left") >= F.col("size") * similarity - 1e-6).where("lo < hi").select("shingle", "words", "component", "size", "left")
-    right = left.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("words", "component", "size", "left")))
-    enough = (F.col("size") + F.col("size_b")) * (similarity / (1 + similarity)) - 1e-6
-    return left.join(right, "shingle").where((F.col("component") < F.col("component_b")) & (F.least("left", "left_b") >= enough)).select(
-        F.col("words").alias("a"), F.col("words_b").alias("b")).distinct()
+    left = F.count("*").over(text) - F.row_number().over(text.orderBy("n", "shingle")) + 1
+    return shingles.join(shared, "shingle").select("*", left.alias("left"), (F.sum("n").over(text) / F.col("size")).alias("typical")).where(
+        F.col("left") >= F.col("size") * similarity - 1e-6).where("lo < hi").select("shingle", *PLACE, "typical")
+
+
+def _across(rare: DataFrame, others: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of different components that share a rare shingle early enough to be similar.
+
+    Two texts have at most the shingles from their first common one onwards in common.
+    """
+    enough = (F.col("size") + F.col("other.size")) * (similarity / (1 + similarity)) - 1e-6
+    pairs = rare.join(others, "shingle").where((F.col("component") != F.col("other.component")) & (F.least("left", "other.left") >= enough))
+    return pairs.select(F.least("words", "other.words").alias("a"), F.greatest("words", "other.words").alias("b")).distinct()
 
 
 def _verified(pairs: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
