@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerbook.operators import indicators as ind
-from tickerbook.plans import companies, documents, macro, market, quality, reads, research, retrieval
+from tickerbook.plans import companies, documents, hybrid, macro, market, quality, reads, research, retrieval
 from tickerbook.plans import statements as st
 from tickerbook.plans.store import TableStore, store_for
 from tickerbook.session import materialize
@@ -818,15 +818,7 @@ def read_data_quality_log(spark: SparkSession, root: str, symbol=None, table_nam
     return reads.page_of(rows, order, 50, 500, limit, offset, symbol=symbol, table_name=table_name)
 
 
-def hybrid_search(spark: SparkSession, root: str, k: int = retrieval.TOP_K, **filters) -> DataFrame:
-    """Fused BM25 and vector ranking of report chunks per benchmark query.
-
-    Vectors are hashed term vectors derived from the chunk and query texts;
-    `filters` restrict chunks by metadata (`lang`, `source`).
-    """
+def hybrid_search(spark: SparkSession, root: str, k: int = retrieval.TOP_K) -> DataFrame:
+    """Fused BM25 and embedding ranking of filing passages per research query, within the query's filters."""
     t = _land(spark, root)
-    meta = t.documents.select("doc_id", "lang", "source").dropDuplicates(["doc_id"])
-    chunks = materialize(retrieval.chunk_reports(t.documents)).join(meta, "doc_id", "left")
-    cvec = retrieval.hashed_vectors(chunks, ["doc_id", "chunk_idx"])
-    qvec = retrieval.hashed_vectors(t.benchmark, ["item_id"])
-    return retrieval.hybrid_search(chunks, t.benchmark, cvec, qvec, k, **filters)
+    return hybrid.hybrid_search(t.filing_passages, t.research_queries, k)

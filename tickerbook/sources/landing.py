@@ -44,6 +44,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "market_feed": _schema(("run_at", TS), ("instrument", S), ("feed_ticker", S), ("asset_class", S),
                            ("bar_date", DT), ("close", D)),
     "macro_payloads": _schema(("fetched_on", DT), ("kind", S), ("name", S), ("status", I), ("body", S)),
+    "filing_passages": _schema(("passage_id", L), ("symbol", S), ("doc_type", S), ("fiscal_year", I), ("section_name", S),
+                               ("page_start", I), ("text", S), ("embedding", T.ArrayType(T.FloatType()))),
+    "research_queries": _schema(("query_id", L), ("text", S), ("embedding", T.ArrayType(T.FloatType())), ("symbol", S),
+                                ("min_year", I), ("doc_type", S)),
     "documents": _schema(("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_chars", L)),
     "benchmark": _schema(("item_id", L), ("text", S)),
     "conversations": _schema(("conv_id", L), ("turn", L), ("role", S), ("text", S)),
