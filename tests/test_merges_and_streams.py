@@ -149,3 +149,30 @@ def test_statement_stream_in_several_batches(spark, tiny, tmp_path):
     key = ["statement", "symbol", "period_end", "period_type", "is_consolidated", "parent_label", "item_label"]
     assert_same(ts.read("statement_items"), q.statement_items(spark, tiny).toPandas(), key + ["value", "sort_order"],
                 key)
+
+
+def test_failed_sections_are_tried_again(spark, tiny, tmp_path, monkeypatch):
+    from tickerbook.plans import statements as st
+    from tickerbook.streaming import refresh
+    ts = TableStore(spark, str(tmp_path / "store"))
+    hits = q._land(spark, tiny).search_hits
+    build, faults = st.balance_sheet, [True] * (2 + refresh.RETRIES)
+
+    def faulty(*args):
+        if faults:
+            faults.pop()
+            raise OSError("executor lost")
+        return build(*args)
+
+    monkeypatch.setattr(st, "balance_sheet", faulty)
+    key = ["symbol", "period_end", "is_consolidated"]
+    refresh.stream_refresh_tables(spark, tiny, ts, hits, q.DEFAULT_AS_OF)
+    marker = "company_pages/batch=000000000000"
+    assert ts.read("balance_sheet") is None and not ts.done(marker)
+    assert {r.section for r in ts.read(refresh.FAILED).collect()} == {"balance_sheet"}
+    # Nothing new has landed, so only what failed is rebuilt.
+    refresh.stream_refresh_tables(spark, tiny, ts, hits, q.DEFAULT_AS_OF)
+    want = q.balance_sheet(spark, tiny).toPandas()
+    assert len(want) and ts.done(marker) and ts.read(refresh.FAILED).isEmpty()
+    assert_same(ts.read("balance_sheet"), want, list(want.columns), key)
+    assert len(ts.versions("profit_loss")) == 2
