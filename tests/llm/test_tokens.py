@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tests.conftest import data_dir
 from tickerbook.llm.packing import fullest, pack_documents, plan_sequences
-from tickerbook.llm.token_files import compress, expand, read_document, read_tokens, write_tokens
+from tickerbook.llm.token_files import LEAST_USES, compress, expand, read_document, read_tokens, write_tokens
 
 SCHEMA = "doc_id long, text string"
 ODD = [(1, None), (1, ""), (2, " \n "), (None, "null id"), (3, "a  b  \n c   d "), (4, "<|endoftext|> hi <|startoftext|>x"),
@@ -101,6 +101,13 @@ def test_grammar_round_trip():
         assert [len(expand(base, rules, np.array([base + k]))) for k in range(len(rules))] == lengths.tolist()
 
 
+def test_no_frequent_pair_is_left():
+    passage = np.random.default_rng(5).integers(0, 40000, 600)
+    _, _, lengths, symbols = compress(np.tile(passage, 40))
+    assert max(Counter(zip(symbols[:-1].tolist(), symbols[1:].tolist(), strict=True)).values()) < LEAST_USES
+    assert lengths.max() > 16
+
+
 def test_empty_table(spark, tmp_path):
     empty = spark.createDataFrame([], SCHEMA)
     assert pack_documents(empty).count() == 0

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from tickerbook.llm.encoding import encoded, tokenizer_file
 
 END_ID = 2
-ROUNDS = 4
 LEAST_USES = 12
 RULES_A_ROUND = 4096
 SHARD = ("part int, shard int, n_tokens long, doc_ids array<long>, bounds binary, base int, "
@@ -93,15 +92,16 @@ def read_document(spark: SparkSession, path: str, doc_id: int) -> list[list[int]
     return found
 
 
-def compress(ids: np.ndarray, rounds: int = ROUNDS) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair: (base, rules, expansion lengths, symbols).
 
     Each round replaces the most frequent pairs together; where two of their uses overlap, the
-    first one counts.  Pairs with fewer than `LEAST_USES` uses stay.
+    first one counts.  It ends when no pair has `LEAST_USES` uses; the limit on the rules of a
+    round only delays the rarer pairs.
     """
     base = int(ids.max()) + 1 if len(ids) else 0
     symbols, rules, lengths = ids.astype(np.int64), np.zeros((0, 2), np.int64), np.ones(base, np.int64)
-    for _ in range(rounds):
+    while True:
         pairs = symbols[:-1] << 32 | symbols[1:]
         ordered = np.sort(pairs)
         begins = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]]) if len(ordered) else np.zeros(0, np.int64)
