@@ -7,7 +7,10 @@ documents agree in a register with the probability of their probability Jaccard
 runs advance arrival by arrival, and a run stops once its time is past every register's.
 
 Bands of equal registers name candidates, and a link needs a Jaccard similarity of `SIMILARITY`
-between the exact sets of runs.  In each bucket every document is compared with the bucket's first,
+between the exact sets of runs.  Candidates thus depend on the weighted similarity, links on the
+plain one.  By calculation about 0.01 % of pairs at a weighted similarity of 0.8 share no band, but
+about 5 % at 0.65, which is where two documents of nearly equal sets stand if one of them repeats
+half of its text 100 times.  In each bucket every document is compared with the bucket's first,
 so a large group costs one comparison a member.  Documents that still share a bucket with another
 component are then joined on their rarest runs (prefix filter): two sets as similar as that must
 share one of them, early enough in both.  Each is first compared with the most typical holder of
