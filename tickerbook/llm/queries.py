@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerbook.llm import line_dedup, near_duplicates, packing, rank_bpe, substring_dedup, token_files, toxicity, url_filter, vector_dedup, vector_search
+from tickerbook.llm import lexical_search, line_dedup, near_duplicates, packing, rank_bpe, substring_dedup, token_files, toxicity, url_filter, vector_dedup, vector_search
 from tickerbook.llm.shared import shared_folder
 
 
@@ -66,3 +66,8 @@ def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{shared_folder(spark)}/token-files-{uuid.uuid4().hex}"
     token_files.write_tokens(documents(spark, folder), path)
     return token_files.read_tokens(spark, path, with_ids=False)
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search_documents(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))

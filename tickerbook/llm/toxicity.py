@@ -5,8 +5,8 @@ lower case, hashed to `BUCKETS` buckets and present or absent in a document.  Ea
 the log ratio of its smoothed frequencies in toxic and other documents; the `FEATURES` buckets
 of `LEAST_DOCS` documents or more that tell the classes apart best (chi-square) enter a logistic regression.
 
-Training takes at most `SAMPLE` labelled documents of each class, chosen by a hash of their id;
-scoring reads every whole text.
+Training takes at most `SAMPLE` labelled ids of each class, chosen by a hash of the id before any
+text is read; scoring reads every whole text.
 
 Defined results: a null or empty text has no features and scores the intercept; labels that
 are null or conflict under one doc_id count as toxic only if one says so; without labels of both
@@ -76,11 +76,18 @@ def present(cache: PieceCache, offsets: np.ndarray, data: np.ndarray) -> tuple[n
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
-    """Fit on `labelled` (doc_id, text, toxic 0 or 1), at most `sample` documents of each class."""
-    keyed = labelled.select("text", "toxic", F.xxhash64("doc_id", "text").alias("h"))
-    chosen = keyed.where("toxic = 1").orderBy("h").limit(sample).unionByName(keyed.where("toxic = 0").orderBy("h").limit(sample))
-    chosen = written(chosen.repartition("h"), "labelled")
+def choose(ids: DataFrame, known: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """At most `sample` ids of each class that are in `ids` and labelled in `known` (doc_id, toxic 0 or 1, ids unique)."""
+    keyed = known.join(ids, "doc_id", "left_semi").select("doc_id", "toxic", F.xxhash64("doc_id").alias("h"))
+    return written(keyed.where("toxic = 1").orderBy("h", "doc_id").limit(sample)
+                   .unionByName(keyed.where("toxic = 0").orderBy("h", "doc_id").limit(sample)), "sample").select("doc_id", "toxic")
+
+
+def train(docs: DataFrame, known: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
+    """Fit on the documents (doc_id, text) of at most `sample` ids of each class in `known` (doc_id, toxic 0 or 1)."""
+    # At most 2 * sample ids are broadcast, so the texts are scanned where they lie and only the chosen ones move.
+    chosen = docs.select("doc_id", "text").join(F.broadcast(choose(docs.select("doc_id"), known, sample)), "doc_id")
+    chosen = written(chosen.repartition(F.xxhash64("doc_id", "text")).select("text", "toxic"), "labelled")
     totals = {r["toxic"]: r["count"] for r in chosen.groupBy("toxic").count().collect()}
     bad, good = totals.get(1, 0), totals.get(0, 0)
     if not bad or not good:
@@ -166,8 +173,8 @@ def held_out(doc_id: str = "doc_id"):
 def score_documents(docs: DataFrame, labels: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Train on the labelled documents that are not held out, then score all: `keep` columns, held_out, toxicity_score, predicted."""
     known = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).where("toxic is not null")
-    labelled = docs.select("doc_id", "text").where(~held_out()).join(known, "doc_id")
-    scored = score(docs.select(*dict.fromkeys([*keep, "text"])), train(labelled))
+    model = train(docs, known.where(~held_out()))
+    scored = score(docs.select(*dict.fromkeys([*keep, "text"])), model)
     return scored.select(*keep, held_out().alias("held_out"), "toxicity_score",
                          F.when(F.col("toxicity_score") >= THRESHOLD, 1).otherwise(0).alias("predicted"))
 
