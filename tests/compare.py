@@ -7,6 +7,7 @@ import math
 from decimal import Decimal
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 LANDED = ["price_bars", "company_pages", "schedule_payloads", "action_feed", "search_hits", "site_pages",
@@ -28,6 +29,8 @@ def _norm(v):
         return None
     if isinstance(v, Decimal):
         return float(v)
+    if isinstance(v, np.ndarray):
+        return v.tolist()
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import functions as F
 
 from tickerbook import queries as q
 from tickerbook.operators import merges
 from tickerbook.plans import quality
+from tickerbook.plans.sections import ITEM_KEY
+from tickerbook.plans.statements import ITEM_TABLES, KEY
 from tickerbook.plans.store import TableStore
 from tickerbook.streaming.runs import latest_run_status
 
@@ -42,12 +42,33 @@ def test_append_on_change_watches_one_column(spark):
     assert again.count() == 2
 
 
-def test_store_versions_and_replay(spark):
-    ts = TableStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
-    batch = _frame(spark, [(1, 1, "x", 0)])
-    ts.insert_new("t", batch, ["k"])
-    ts.insert_new("t", batch, ["k"])
-    assert ts.versions("t") == [0, 1] and ts.read("t").count() == 1
+def test_a_merge_rewrites_only_the_companies_of_its_batch(spark, tmp_path):
+    ts = TableStore(spark, str(tmp_path))
+    rows = lambda *r: spark.createDataFrame(r, "symbol string, k int, v int")
+    ts.overwrite("t", rows(("A", 1, 1), ("A", 2, 2), ("0012", 1, 3), (None, 1, 4)), ["symbol", "k"])
+    files = lambda: {f: f.stat().st_mtime_ns for f in tmp_path.rglob("part-*.parquet")}
+    before = files()
+    ts.overwrite("t", rows(("A", 2, None), ("A", 3, 30)), ["symbol", "k"])
+    after = files()
+    assert {f for f in before if "of-A" not in str(f)} <= set(after) and not {f for f in before if "of-A" in str(f)} & set(after)
+    want = {("A", 1, 1), ("A", 2, None), ("A", 3, 30), ("0012", 1, 3), (None, 1, 4)}
+    assert {tuple(r) for r in ts.read("t").collect()} == want
+    for _ in range(2):  # a replayed batch changes nothing
+        ts.overwrite("t", rows(("A", 2, None), ("A", 3, 30)), ["symbol", "k"])
+        ts.insert_new("t", rows(("A", 1, 9), ("0012", 1, 9)), ["symbol", "k"])
+        assert {tuple(r) for r in ts.read("t").collect()} == want
+    assert {tuple(r) for r in ts.read("t", ["0012"]).collect()} == {("0012", 1, 3)}
+    ts.replace("t", rows(("0012", 7, 7)), ["A", "0012"])
+    assert {tuple(r) for r in ts.read("t").collect()} == {("0012", 7, 7), (None, 1, 4)}
+    assert ts.read("absent") is None
+
+
+def test_a_replayed_stream_batch_is_kept_once(spark, tmp_path):
+    ts = TableStore(spark, str(tmp_path))
+    batch = spark.createDataFrame([(" a.ns", 1), ("A", 2), ("B", 3)], "symbol string, v int")
+    for batch_id in (0, 1, 0):
+        ts.keep_batch("raw", batch.filter(f"v % 2 = {1 - batch_id}"), batch_id)
+    assert sorted(r.v for r in ts.read("raw").collect()) == [1, 2, 3] and ts.read("raw", ["A"]).count() == 2
 
 
 def test_run_status_stream_equals_batch(spark, tiny):
@@ -105,14 +126,16 @@ def test_price_stream_in_several_batches_equals_batch(spark, tiny, tmp_path):
     want = market.load_price_daily(q._land(spark, root).price_bars)
     cols = ["symbol", "date", "open", "high", "low", "close", "adj_close", "volume"]
     assert_same(streamed, want.toPandas(), cols, ["symbol", "date"])
-    assert len(ts.versions("price_daily_ordered")) == 2
     from tickerbook.operators import indicators as ind
-    icols = ["symbol", "date", "close"] + ind.INDICATOR_COLUMNS
-    assert_same(ts.read("technical_indicators"), ind.technical_indicators(want).toPandas(), icols,
-                ["symbol", "date"], rel=1e-9, abs_=1e-9)
+    computed = ind.technical_indicators(want)
+    icols = ["symbol", "date"] + list(ind.STORED_TYPES)
+    assert_same(ts.read("technical_indicators"), ind.to_stored_types(computed).toPandas(), icols,
+                ["symbol", "date"], rel=1e-9, abs_=1e-3)
+    assert_same(ts.read("price_daily"), want.toPandas(), cols, ["symbol", "date"])
+    files = set((tmp_path / "store" / "price_daily").rglob("part-*"))
     again = stream_price_bars(spark, root, ts, max_files=1)
     assert_same(again, want.toPandas(), cols, ["symbol", "date"])
-    assert len(ts.versions("price_daily_ordered")) == 2
+    assert set((tmp_path / "store" / "price_daily").rglob("part-*")) == files
 
 
 def _split_landing(tmp_path, root, table, order_col, parts=2, ascending=False):
@@ -146,9 +169,22 @@ def test_statement_stream_in_several_batches(spark, tiny, tmp_path):
     streamed = stream_refresh_tables(spark, root, ts, hits, q.DEFAULT_AS_OF, max_files=1)
     cols = st.KEY + [m[0] for m in st.PROFIT_LOSS_MEASURES]
     assert_same(streamed, q.profit_loss(spark, tiny).toPandas(), cols, st.KEY)
-    key = ["statement", "symbol", "period_end", "period_type", "is_consolidated", "parent_label", "item_label"]
-    assert_same(ts.read("statement_items"), q.statement_items(spark, tiny).toPandas(), key + ["value", "sort_order"],
-                key)
+    _assert_equal_to_batch_jobs(spark, tiny, ts, tmp_path)
+
+
+def _assert_equal_to_batch_jobs(spark, root, ts, tmp_path):
+    """Every table that the stream wrote equals what the load jobs store from the same landing."""
+    store = str(tmp_path / "batch")
+    for job in (q.load_company_master, q.load_profit_loss, q.load_balance_sheet, q.load_cash_flow, q.load_statement_items,
+                q.load_quarterly_results, q.load_shareholding, q.load_growth_metrics):
+        job(spark, root, store=store)
+    batch = q._store(spark, root, store)
+    tables = {"stocks": ["symbol"], "profit_loss": KEY, "balance_sheet": KEY, "cash_flow": KEY, "quarterly_results": ["symbol", "period_end", "is_consolidated"],
+              "shareholding": ["symbol", "period_end"], "growth_metrics": ["symbol", "as_of_date"], **dict.fromkeys(ITEM_TABLES.values(), ITEM_KEY)}
+    for name, key in tables.items():
+        want = batch.read(name).toPandas()
+        assert len(want), name
+        assert_same(ts.read(name), want, list(want.columns), key)
 
 
 def test_failed_sections_are_tried_again(spark, tiny, tmp_path, monkeypatch):
@@ -165,14 +201,12 @@ def test_failed_sections_are_tried_again(spark, tiny, tmp_path, monkeypatch):
         return build(*args)
 
     monkeypatch.setattr(st, "balance_sheet", faulty)
-    key = ["symbol", "period_end", "is_consolidated"]
     refresh.stream_refresh_tables(spark, tiny, ts, hits, q.DEFAULT_AS_OF)
-    marker = "company_pages/batch=000000000000"
-    assert ts.read("balance_sheet") is None and not ts.done(marker)
-    assert {r.section for r in ts.read(refresh.FAILED).collect()} == {"balance_sheet"}
+    assert ts.read("balance_sheet") is None
+    assert {(r.section, r.error) for r in ts.read(refresh.OUTCOMES).filter("not ok").collect()} == {("bs", "executor lost")}
+    others = {f for f in (tmp_path / "store" / "profit_loss").rglob("part-*")}
     # Nothing new has landed, so only what failed is rebuilt.
     refresh.stream_refresh_tables(spark, tiny, ts, hits, q.DEFAULT_AS_OF)
-    want = q.balance_sheet(spark, tiny).toPandas()
-    assert len(want) and ts.done(marker) and ts.read(refresh.FAILED).isEmpty()
-    assert_same(ts.read("balance_sheet"), want, list(want.columns), key)
-    assert len(ts.versions("profit_loss")) == 2
+    assert ts.read(refresh.OUTCOMES).filter("not ok").isEmpty()
+    assert {f for f in (tmp_path / "store" / "profit_loss").rglob("part-*")} == others
+    _assert_equal_to_batch_jobs(spark, tiny, ts, tmp_path)

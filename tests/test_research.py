@@ -115,29 +115,6 @@ def test_freshness_ages(spark, tiny):
         assert got.loc[r.symbol, "age_days"] == (dt.date(2025, 1, 1) - r[1]).days
 
 
-def test_concall_diff_on_built_transcripts(spark):
-    # Made-up transcripts for the test.
-    rows = [("ABC", dt.date(2024, 3, 31), "Demand is strong. Margins held."),
-            ("ABC", dt.date(2024, 6, 30), "Demand is strong. Costs rose! Capex planned?"),
-            ("XYZ", dt.date(2024, 6, 30), "Only one call.")]
-    df = spark.createDataFrame(rows, "symbol string, period_end date, text string")
-    got = {(r.symbol, str(r.period_end), r.change, r.sentence) for r in research.concall_diff(df).collect()}
-    assert got == {("ABC", "2024-06-30", "removed", "Margins held."), ("ABC", "2024-06-30", "added", "Costs rose!"),
-                   ("ABC", "2024-06-30", "added", "Capex planned?")}
-
-
-def test_sector_themes_need_three_companies(spark):
-    # Made-up theme mentions for the test.
-    mentions = spark.createDataFrame(
-        [("A", "2024Q1", "capex"), ("B", "2024Q1", "capex"), ("C", "2024Q1", "capex"), ("C", "2024Q1", "capex"),
-         ("A", "2024Q1", "exports"), ("B", "2024Q1", "exports"), ("D", "2024Q1", "capex")],
-        "symbol string, quarter string, theme string")
-    stocks = spark.createDataFrame([("A", "Energy"), ("B", "Energy"), ("C", "Energy"), ("D", "Banks")],
-                                   "symbol string, sector string")
-    got = [(r.sector, r.quarter, r.theme, r.n_companies) for r in research.sector_themes(mentions, stocks).collect()]
-    assert got == [("Energy", "2024Q1", "capex", 3)]
-
-
 def test_integrity_keeps_known_symbols(spark):
     from tickerbook.plans import quality
     facts = spark.createDataFrame([("A", 1), ("B", 2), ("A", 3)], "symbol string, v int")

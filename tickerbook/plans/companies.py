@@ -17,6 +17,19 @@ from tickerbook.sources import pages as pg
 DIMENSION_COLUMNS = ["symbol", "company_id", "slug", "name", "exchange", "sector", "broad_sector", "industry",
                      "broad_industry", "currency", "market_cap_cr", "created_at", "updated_at"]
 
+COMPANY_TYPES = {"company_id": "bigint", "market_cap_cr": "decimal(18,2)", "created_at": "timestamp", "updated_at": "timestamp"}
+
+
+def stub_rows(stubs: DataFrame) -> DataFrame:
+    """Rows of the company table for (symbol, exchange) stubs, all other fields null."""
+    return stubs.select(*[F.col(c) if c in stubs.columns else F.lit(None).cast(COMPANY_TYPES.get(c, "string")).alias(c)
+                          for c in DIMENSION_COLUMNS])
+
+
+def known_companies(stocks: DataFrame) -> DataFrame:
+    """Rows of the stored company table that came from pages, without stubs."""
+    return stocks.filter(F.col("currency").isNotNull())
+
 
 def page_symbols(pages: DataFrame) -> DataFrame:
     """Distinct canonical symbols of the fetched pages."""

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerbook.functions.symbols import canonical_symbol
+
 # Fields scored for completeness, per table, in report order.
 COMPLETENESS_FIELDS = {
     "profit_loss": ["sales", "expenses", "operating_profit", "opm_pct", "other_income", "interest", "depreciation",
@@ -181,8 +183,11 @@ def run_status(n_ok: Column, n_failed: Column) -> Column:
 
 def summarize_runs(outcomes: DataFrame) -> DataFrame:
     """One row per run: status, log status, succeeded and failed sections in seq order."""
-    from tickerbook.functions.symbols import canonical_symbol
-    rows = outcomes.dropDuplicates(["seq"])
+    return fold_runs(outcomes.dropDuplicates(["seq"]))
+
+
+def fold_runs(rows: DataFrame) -> DataFrame:
+    """Run summaries of outcomes (run_id, symbol, run_at, seq, section, ok) that are unique by run and seq."""
     runs = rows.groupBy("run_id").agg(
         F.min(canonical_symbol("symbol")).alias("symbol"), F.min("run_at").alias("run_at"),
         F.array_sort(F.collect_list(F.struct("seq", "section", "ok"))).alias("_s"),

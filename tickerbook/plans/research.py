@@ -97,49 +97,3 @@ def guidance_accuracy(earnings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.avg(err).alias("mean_abs_error"),
         F.avg(F.when(F.col("e") != 0, err / F.abs(F.col("e")) * 100)).alias("mean_abs_pct_error"),
         F.avg((F.col("a") >= F.col("e")).cast("double")).alias("beat_rate"))
-
-
-# ---------------------------------------------------------------- transcripts and themes
-
-SENTENCE_END = r"(?<=[.!?])\s+"
-
-
-def sentences(text):
-    """Trimmed, non-empty sentences of a text (split after ., ! or ? followed by white space)."""
-    parts = F.split(F.coalesce(text, F.lit("")), SENTENCE_END)
-    return F.filter(F.transform(parts, lambda s: F.trim(s)), lambda s: s != "")
-
-
-def concall_diff(transcripts: DataFrame) -> DataFrame:
-    """Sentences added or removed in each company's transcript since its previous quarter.
-
-    Input: (symbol, period_end, text), one transcript per company and quarter.
-    Each quarter is compared with the company's previous stored quarter by a
-    full outer join on (symbol, sentence); repeated sentences count once.
-    """
-    w = Window.partitionBy("symbol").orderBy("period_end")
-    calls = transcripts.select("symbol", "period_end", "text") \
-                       .withColumn("prev_end", F.lag("period_end").over(w))
-    sent = calls.select("symbol", "period_end", "prev_end", F.explode(sentences(F.col("text"))).alias("sentence")) \
-                .distinct()
-    cur = sent.select("symbol", "period_end", "prev_end", "sentence")
-    prev = sent.select("symbol", F.col("period_end").alias("prev_end"), "sentence")
-    pairs = calls.filter(F.col("prev_end").isNotNull()).select("symbol", "period_end", "prev_end")
-    now = cur.filter(F.col("prev_end").isNotNull()).withColumn("in_now", F.lit(True))
-    before = prev.join(pairs, ["symbol", "prev_end"]).withColumn("in_before", F.lit(True))
-    both = now.join(before, ["symbol", "period_end", "prev_end", "sentence"], "full_outer")
-    change = F.when(F.col("in_now").isNull(), F.lit("removed")).when(F.col("in_before").isNull(), F.lit("added"))
-    return both.select("symbol", "period_end", "prev_end", change.alias("change"), "sentence") \
-               .filter(F.col("change").isNotNull())
-
-
-def sector_themes(mentions: DataFrame, stocks: DataFrame, min_companies: int = 3) -> DataFrame:
-    """Themes raised by at least `min_companies` companies of one sector in the same quarter.
-
-    Input: mentions (symbol, quarter, theme) and the company table (symbol, sector).
-    """
-    m = mentions.select("symbol", "quarter", "theme").distinct() \
-                .join(stocks.select("symbol", "sector").filter(F.col("sector").isNotNull()), "symbol")
-    out = m.groupBy("sector", "quarter", "theme").agg(
-        F.count_distinct("symbol").alias("n_companies"), F.array_sort(F.collect_set("symbol")).alias("companies"))
-    return out.filter(F.col("n_companies") >= min_companies)

@@ -205,6 +205,30 @@ def profit_loss(pages: DataFrame, as_of=None, facts=None) -> DataFrame:
     return latest_fetch(wide, KEY, cols)
 
 
+def trailing_eps(pages: DataFrame, facts=None) -> DataFrame:
+    """Earnings per share of the trailing twelve months as each chosen page gave them."""
+    cells = chosen_section_cells(pages, "profit-loss", facts)
+    measures = [m for m in PROFIT_LOSS_MEASURES if m[0] == "eps"]
+    return pivot_measures(cells, measures, "profit-loss", None).filter("period_type = 'ttm'").select("page_id", "symbol", "fetched_at", "eps")
+
+
+def restatements(pages: DataFrame, facts=None) -> DataFrame:
+    """Every figure that a page gave differently from the page before it which had the figure.
+
+    Statement tables keep the latest value alone; this is the history behind them.  Trailing twelve months are
+    left out, as they are another period on every page.
+    """
+    figures = pg.statement_cells(pages, facts).withColumn("value", numeric.percent("raw")).filter("value is not null") \
+        .withColumn("period_end", period_end("header", "section", _as_of(None))) \
+        .filter(F.col("period_end").isNotNull() & ~period_type("header", "section").eqNullSafe("ttm"))
+    each = figures.groupBy("page_id", "section", "label", "period_end").agg(F.max_by("value", "col_idx").alias("new_value"))
+    figure = ["symbol", "is_consolidated", "section", "label", "period_end"]
+    rows = each.join(pg.chosen_pages(pages), "page_id")
+    rows = rows.withColumn("old_value", F.lag("new_value").over(Window.partitionBy(*figure).orderBy("fetched_at", "page_id")))
+    change = F.when(F.col("old_value") != 0, (F.col("new_value") - F.col("old_value")) / F.abs("old_value") * 100)
+    return rows.filter("old_value <> new_value").select(*figure, "page_id", "fetched_at", "old_value", "new_value", change.alias("change_pct"))
+
+
 def quarterly_cells(pages: DataFrame, facts=None) -> DataFrame:
     cells = chosen_section_cells(pages, "quarters", facts)
     return cells.filter(~F.col("label").contains("Raw PDF"))

@@ -1,14 +1,13 @@
-"""A folder of versioned Parquet tables with keyed merge writes.
+"""Stored tables: Parquet folders partitioned by company, written with Spark's own partition overwrite.
 
-Layout: `<root>/<table>/v=<version>/part-*.parquet`.  A merge reads the newest
-committed version, computes the merged table (`tickerbook.operators.merges`)
-and writes it as the next version; Parquet files cannot be updated in place and
-the path being read is never overwritten.  A version counts once Spark's
-`_SUCCESS` marker is present, so a job lost mid-write leaves no partial table,
-and a retried task rewrites only its own files.
+Layout: `<root>/<table>/part=<company>/part-*.parquet`; tables without companies have one partition.
+A keyed merge (`tickerbook.operators.merges`) reads only the partitions that a batch touches and
+overwrites exactly those, so its cost follows the batch, not the table, and files of other companies stay
+as they are.  Logs are plain appends.  Raw rows of a stream are partitioned by company and batch: a
+replayed batch overwrites its own files and nothing else.
 
-Streaming batches name their version after the batch id: a replayed batch
-finds its version committed and does nothing.
+Merges give the same rows when they are repeated, so a job that was lost half-way is simply run again.
+Reads take symbols: Spark then lists only those companies' folders.
 
 The root normally lives in the cluster's shared folder: `default_root` uses
 `spark.tickerbook.warehouse` when set, else `<spark.checkpoint.dir>/warehouse`.
@@ -16,12 +15,17 @@ The root normally lives in the cluster's shared folder: `default_root` uses
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerbook.functions.symbols import canonical_symbol
 from tickerbook.operators import merges
 
 WAREHOUSE_CONF = "spark.tickerbook.warehouse"
+PART = "part"
+# Stands before a company in a folder's name, so that numeric tickers stay text.
+PREFIX = "of-"
 
 
 def default_root(spark: SparkSession) -> str | None:
@@ -35,105 +39,99 @@ def default_root(spark: SparkSession) -> str | None:
     return None
 
 
+def partition_of(df: DataFrame) -> Column:
+    """The partition of each row: its company, or one for all rows of tables without companies."""
+    return F.concat(F.lit(PREFIX), F.coalesce(canonical_symbol("symbol"), F.lit(""))) if "symbol" in df.columns else F.lit(PREFIX)
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    # ------------------------------------------------------------ file system
-
-    def _fs(self, path: str):
-        p = self._Path(path)
-        return p.getFileSystem(self._conf), p
-
-    def _exists(self, path: str) -> bool:
-        fs, p = self._fs(path)
-        return fs.exists(p)
 
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def versions(self, name: str) -> list[int]:
-        """Committed versions of a table, ascending."""
-        fs, p = self._fs(self.table_path(name))
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            base = st.getPath().getName()
-            if st.isDirectory() and base.startswith("v="):
-                if fs.exists(self._Path(st.getPath(), "_SUCCESS")):
-                    out.append(int(base[2:]))
-        return sorted(out)
-
-    def version_path(self, name: str, version: int) -> str:
-        return f"{self.table_path(name)}/v={version:012d}"
-
-    # ------------------------------------------------------------ read/write
-
-    def read(self, name: str) -> DataFrame | None:
-        vs = self.versions(name)
-        if not vs:
+    # ------------------------------------------------------------ reads
+
+    def _scan(self, name: str) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.table_path(name))
+        except AnalysisException as err:
+            # A table without rows has no files, and so no columns either.
+            if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
+
+    def read(self, name: str, symbols: list[str] | None = None) -> DataFrame | None:
+        """A stored table, or None when nothing was stored; with `symbols`, only those companies' files."""
+        df = self._scan(name)
+        if df is None:
             return None
-        return self.spark.read.parquet(self.version_path(name, vs[-1]))
-
-    def next_version(self, name: str) -> int:
-        vs = self.versions(name)
-        return (vs[-1] + 1) if vs else 0
-
-    def done(self, marker: str) -> bool:
-        """True when a unit of work named `marker` has been committed."""
-        return self._exists(f"{self.root}/_done/{marker}/_SUCCESS")
-
-    def mark_done(self, marker: str) -> None:
-        self.spark.range(0).write.mode("overwrite").parquet(f"{self.root}/_done/{marker}")
-
-    def write(self, name: str, df: DataFrame, version: int | None = None, sort_by=None) -> DataFrame:
-        """Write `df` as a new committed version (or `version`, skipped when committed)."""
-        vs = self.versions(name)
-        if version is None:
-            version = (vs[-1] + 1) if vs else 0
-        elif version in vs:
-            return self.spark.read.parquet(self.version_path(name, version))
-        out = df.sortWithinPartitions(*sort_by) if sort_by else df
-        path = self.version_path(name, version)
-        out.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    # --------------------------------------------------------------- merges
-
-    def overwrite(self, name, batch, keys, cols=None, order=None, version=None):
-        cols = cols or [c for c in batch.columns if c not in keys]
-        merged = merges.merge_overwrite(self.read(name), batch, keys, cols, order)
-        return self.write(name, merged, version, sort_by=keys)
-
-    def insert_new(self, name, batch, keys, order=None, version=None):
-        merged = merges.merge_insert_new(self.read(name), batch, keys, order)
-        return self.write(name, merged, version, sort_by=keys)
-
-    def patch(self, name, batch, keys, order, always=(), keep_first=(), version=None):
-        merged = merges.merge_patch(self.read(name), batch, keys, order, always, keep_first)
-        return self.write(name, merged, version, sort_by=keys)
-
-    def append(self, name, batch, version=None):
-        cur = self.read(name)
-        merged = batch if cur is None else cur.unionByName(batch)
-        return self.write(name, merged, version)
-
-    def append_on_change(self, name, batch, order_col, watch, version=None):
-        merged = merges.append_on_change(self.read(name), batch, order_col, watch)
-        return self.write(name, merged, version, sort_by=[order_col])
+        if symbols is not None:
+            df = df.filter(F.col(PART).isin([PREFIX + s for s in symbols]))
+        if {"symbol", PART} <= set(df.columns):
+            df = df.filter(F.col("symbol").isNotNull() | (F.col(PART) == PREFIX))
+        return df.drop(PART, "batch")
+
+    # ------------------------------------------------------------ writes
+
+    def _write(self, name: str, df: DataFrame, sort_by=(), by=(PART,)) -> None:
+        """Overwrite the partitions that `df` has rows for."""
+        # Small partitions share a task and a company with very many rows is split over several.
+        out = (df if PART in df.columns else df.withColumn(PART, partition_of(df))).hint("rebalance", F.col(PART))
+        (out.sortWithinPartitions(*by, *sort_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*by).parquet(self.table_path(name)))
+
+    def _merge(self, name: str, batch: DataFrame, keys: list[str], merge) -> None:
+        stored = self._scan(name)
+        if stored is not None:
+            # One name for each company in the batch, at most all listed companies.
+            touched = [r[0] for r in batch.select(partition_of(batch)).distinct().collect()]
+            stored = stored.filter(F.col(PART).isin(touched)).drop(PART)
+        self._write(name, merge(stored), sort_by=keys)
+
+    def overwrite(self, name: str, batch: DataFrame, keys: list[str], order=None) -> None:
+        """Rows of the batch replace stored rows with the same keys."""
+        cols = [c for c in batch.columns if c not in keys]
+        self._merge(name, batch, keys, lambda stored: merges.merge_overwrite(stored, batch, keys, cols, order))
+
+    def insert_new(self, name: str, batch: DataFrame, keys: list[str], order=None) -> None:
+        """Rows of the batch are added where no stored row has their keys."""
+        self._merge(name, batch, keys, lambda stored: merges.merge_insert_new(stored, batch, keys, order))
+
+    def patch(self, name: str, batch: DataFrame, keys: list[str], order, always=(), keep_first=()) -> None:
+        """Values of the batch replace stored ones, but for nulls."""
+        self._merge(name, batch, keys, lambda stored: merges.merge_patch(stored, batch, keys, order, always, keep_first))
+
+    def append_on_change(self, name: str, batch: DataFrame, order_col: str, watch: str) -> DataFrame:
+        """Rows of the batch are added where `watch` changes; returns the table."""
+        self._merge(name, batch, [order_col], lambda stored: merges.append_on_change(stored, batch, order_col, watch))
+        return self.read(name)
+
+    def replace(self, name: str, rows: DataFrame, symbols: list[str], sort_by=()) -> None:
+        """`rows` are all that is stored from now on of the companies `symbols`."""
+        rows = rows.withColumn(PART, partition_of(rows))
+        # Spark overwrites only partitions that get a row: a company without any gets an empty one, which reads skip.
+        every = self.spark.createDataFrame([(PREFIX + s,) for s in symbols], f"{PART} string")
+        bare = every.join(rows.select(PART).distinct(), PART, "left_anti")
+        self._write(name, rows.unionByName(bare, allowMissingColumns=True), sort_by=sort_by)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a log."""
+        rows.write.mode("append").parquet(self.table_path(name))
+
+    def keep_batch(self, name: str, batch: DataFrame, batch_id: int) -> None:
+        """Keep the raw rows of a stream's batch; a replay puts the same rows in the same place."""
+        self._write(name, batch.withColumn("batch", F.lit(batch_id)), by=(PART, "batch"))
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Store `df` as the whole table; returns it as stored."""
+        df.write.mode("overwrite").parquet(self.table_path(name))
+        return self.spark.read.schema(df.schema).parquet(self.table_path(name))
 
 
 def store_for(spark: SparkSession, root: str | None = None) -> TableStore | None:
     """A store at `root`, else at the session's warehouse, else None (nothing is written)."""
     root = root or default_root(spark)
     return TableStore(spark, root) if root else None
-
-
-def with_reason(df: DataFrame, reason_col: str = "reject_reason"):
-    """Split a frame carrying a reject-reason column into (accepted, rejected)."""
-    return df.filter(F.col(reason_col).isNull()).drop(reason_col), df.filter(F.col(reason_col).isNotNull())

@@ -20,8 +20,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerbook.functions.symbols import canonical_symbol, split_watchlist
 from tickerbook.operators import indicators as ind
-from tickerbook.plans import companies, documents, hybrid, macro, market, quality, reads, research, retrieval
+from tickerbook.plans import calls, companies, documents, factsheet, history, hybrid, macro, market, quality, reads, research, retrieval
+from tickerbook.plans import sections as sec
 from tickerbook.plans import statements as st
 from tickerbook.plans.store import TableStore, store_for
 from tickerbook.session import materialize
@@ -39,7 +41,7 @@ def _land(spark: SparkSession, root: str) -> Landing:
 
 # Version of the stored layout and merge rules; a new value starts a fresh namespace, so
 # tables written under older rules are never merged with new ones.
-STORE_LAYOUT = "3"
+STORE_LAYOUT = "4"
 
 
 def _store(spark: SparkSession, root: str, store: str | None) -> TableStore | None:
@@ -51,16 +53,25 @@ def _store(spark: SparkSession, root: str, store: str | None) -> TableStore | No
     return TableStore(spark, f"{s.root}/{tag}")
 
 
+# One row for each table that a job has loaded over everything landed.
+LOADS = "table_loads"
+
+
 def _stub_unknown(ts: TableStore, facts: DataFrame) -> None:
     """Add `(symbol, NSE)` company rows for fact symbols the company table lacks."""
     known = ts.read("stocks")
     if known is None:
         known = facts.sparkSession.createDataFrame([], "symbol string")
-    stubs = quality.ensure_symbols(known, [facts])
-    ts.patch("stocks", stubs, ["symbol"], [F.lit(0)], always=("exchange",))
+    stubs = materialize(companies.stub_rows(quality.ensure_symbols(known, [facts])))
+    if not stubs.isEmpty():
+        ts.insert_new("stocks", stubs, ["symbol"])
+
+
+def _loaded(ts: TableStore, name: str, as_of=None) -> None:
+    ts.append(LOADS, ts.spark.createDataFrame([(name, str(as_of))], "table_name string, as_of string"))
 
 
-def _publish(spark, root, store, name, df, rule, keys, order=None, facts=True, findings=None):
+def _publish(spark, root, store, name, df, rule, keys, facts=True, findings=None, as_of=None):
     """Publish `df` as table `name` with its merge rule and return it, without what was stored before.
 
     `findings(df)` rows go to `<name>_missing_values`.
@@ -74,10 +85,36 @@ def _publish(spark, root, store, name, df, rule, keys, order=None, facts=True, f
         _stub_unknown(ts, df)
     if findings is not None:
         ts.write(f"{name}_missing_values", findings(df))
-    {"overwrite": ts.overwrite, "insert_new": ts.insert_new}[rule](name, df, keys, order=order)
+    getattr(ts, rule)(name, df, keys)
+    _loaded(ts, name, as_of)
     return df
 
 
+def _stored(spark, root, store, name, load, symbol=None, as_of=None) -> DataFrame:
+    """Rows of a stored table, of one company's files alone when `symbol` is given.
+
+    A table that was never loaded is loaded first with `load(spark, root, ...)`; without a warehouse the job's
+    rows are returned.  Of trailing twelve months only those up to `as_of` are given.
+    """
+    ts = _store(spark, root, store)
+    options = {} if as_of is None else {"as_of": as_of}
+    symbols = None if symbol is None else _canonical(spark, symbol)
+    if ts is not None:
+        loads = ts.read(LOADS)
+        if loads is None or loads.filter((F.col("table_name") == name) & (F.col("as_of") == str(as_of))).isEmpty():
+            load(spark, root, store=store, **options)
+        rows = ts.read(name, symbols)
+        if rows is not None:
+            return rows if as_of is None else rows.filter(~F.col("period_type").eqNullSafe("ttm") | (F.col("period_end") == st.date_lit(as_of)))
+    rows = load(spark, root, store=store, **options)
+    return rows if symbols is None else rows.filter(F.col("symbol").isin(symbols))
+
+
+def _canonical(spark: SparkSession, tickers: str) -> list[str]:
+    """Canonical symbols of comma-separated tickers, each once, in the order given."""
+    return list(dict.fromkeys(spark.range(1).select(split_watchlist(F.lit(tickers))).first()[0]))
+
+
 # ------------------------------------------------------------------ market data
 
 def normalize_symbols(spark: SparkSession, root: str) -> DataFrame:
@@ -149,7 +186,9 @@ def load_technical_indicators(spark: SparkSession, root: str, store: str | None
     if ts is not None:
         out = materialize(out)
         _stub_unknown(ts, out)
-        ts.overwrite("technical_indicators", ind.to_stored_types(out), ["symbol", "date"])
+        for part in sec.indicator_rows(out):
+            sec.publish(ts, part)
+            _loaded(ts, part.table)
     return out
 
 
@@ -167,7 +206,8 @@ def refresh_indicators(spark: SparkSession, root: str, cutoff=None, years: int =
         return out
     # Only the recomputed rows are overwritten; other symbols' rows stay as stored.
     out = materialize(out)
-    ts.overwrite("technical_indicators", ind.to_stored_types(out), ["symbol", "date"])
+    for part in sec.indicator_rows(out):
+        sec.publish(ts, part)
     return out
 
 
@@ -176,8 +216,9 @@ def latest_indicators_all_symbols(spark: SparkSession, root: str, n: int = 30) -
 
 
 def read_price_window(spark: SparkSession, root: str, from_date=None, to_date=None, limit=None,
-                      offset=0) -> DataFrame:
-    return reads.read_price_window(price_daily(spark, root), from_date, to_date, limit, offset)
+                      offset=0, symbol=None, store: str | None = None) -> DataFrame:
+    prices = _stored(spark, root, store, "price_daily", load_price_daily, symbol)
+    return reads.read_price_window(prices, from_date, to_date, limit, offset)
 
 
 def corporate_actions(spark: SparkSession, root: str) -> DataFrame:
@@ -327,11 +368,11 @@ def load_company_master(spark: SparkSession, root: str, store: str | None = None
     ts = _store(spark, root, store)
     if ts is None:
         return out
+    out = materialize(out)
     ts.write("stock_rejects", companies.company_rejects(_land(spark, root).company_pages))
-    stored = ts.patch("stocks", out, ["symbol"], ["updated_at"], always=("exchange", "currency"),
-                      keep_first=("created_at",))
-    # The stored table also holds stub rows added for fact symbols; return the page companies.
-    return stored.join(out.select("symbol"), "symbol", "left_semi").select(*out.columns)
+    sec.publish(ts, sec.company_rows(out))
+    _loaded(ts, "stocks")
+    return out
 
 
 # ------------------------------------------------------------------ statements
@@ -345,7 +386,7 @@ def load_profit_loss(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store:
     def nulls(df):
         return st.null_cells(df, "profit_loss", [m[0] for m in st.PROFIT_LOSS_MEASURES])
     return _publish(spark, root, store, "profit_loss", profit_loss(spark, root, as_of), "overwrite", st.KEY,
-                    findings=nulls)
+                    findings=nulls, as_of=as_of)
 
 
 def balance_sheet(spark: SparkSession, root: str) -> DataFrame:
@@ -378,7 +419,7 @@ def load_cash_flow(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: s
     def nulls(df):
         return st.null_cells(df, "cash_flow", [m[0] for m in st.CASH_FLOW_MEASURES])
     return _publish(spark, root, store, "cash_flow", cash_flow(spark, root, as_of), "overwrite", st.KEY,
-                    findings=nulls)
+                    findings=nulls, as_of=as_of)
 
 
 def backfill_capex(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -400,10 +441,10 @@ def load_quarterly_results(spark: SparkSession, root: str, store: str | None = N
         return out
     out = materialize(out)
     _stub_unknown(ts, out)
-    extra = route_extra_metrics(spark, root)
-    ts.overwrite("quarterly_results_items", extra.withColumn("period_type", F.lit(None).cast("string")),
-                 ["symbol", "period_end", "is_consolidated", "parent_label", "item_label"])
+    extra = materialize(route_extra_metrics(spark, root).withColumn("period_type", F.lit(None).cast("string")))
+    ts.overwrite("quarterly_results_items", extra, sec.ITEM_KEY)
     ts.overwrite("quarterly_results", out, ["symbol", "period_end", "is_consolidated"])
+    _loaded(ts, "quarterly_results")
     return out
 
 
@@ -425,9 +466,9 @@ def load_statement_items(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, st
         return out
     out = materialize(out)
     _stub_unknown(ts, out)
-    keys = ["symbol", "period_end", "period_type", "is_consolidated", "parent_label", "item_label"]
     for statement, table in st.ITEM_TABLES.items():
-        ts.overwrite(table, out.filter(F.col("statement") == statement).drop("statement"), keys)
+        ts.overwrite(table, out.filter(F.col("statement") == statement).drop("statement"), sec.ITEM_KEY)
+        _loaded(ts, table, as_of)
     return out
 
 
@@ -460,19 +501,30 @@ def melt_financials(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Data
 
 
 def read_statement_latest(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, period_type=None,
-                          consolidated=None, limit=None, offset=0) -> DataFrame:
-    return reads.read_statement_latest(profit_loss(spark, root, as_of), period_type, consolidated, limit, offset)
+                          consolidated=None, limit=None, offset=0, symbol=None, store: str | None = None) -> DataFrame:
+    rows = _stored(spark, root, store, "profit_loss", load_profit_loss, symbol, as_of)
+    return reads.read_statement_latest(rows, period_type, consolidated, limit, offset)
 
 
 def read_statement_items_page(spark: SparkSession, root: str, statement: str = "profit-loss", as_of=DEFAULT_AS_OF,
                               period_type=None, period_end=None, parent_label=None, limit=None,
-                              offset=0) -> DataFrame:
-    return reads.read_statement_items_page(statement_items(spark, root, as_of), statement, period_type, period_end,
-                                           parent_label, limit, offset)
+                              offset=0, symbol=None, store: str | None = None) -> DataFrame:
+    if _store(spark, root, store) is None:
+        items = reads.symbol_filter(statement_items(spark, root, as_of).filter(F.col("statement") == statement), symbol)
+    else:
+        items = _stored(spark, root, store, st.ITEM_TABLES[statement], load_statement_items, symbol, as_of)
+        # Metrics that no column holds are stored with the items of the quarters.
+        items = items.filter(~F.col("parent_label").startswith(st.EXTRA_METRICS_PREFIX)).withColumn("statement", F.lit(statement))
+    return reads.read_statement_items_page(items, statement, period_type, period_end, parent_label, limit, offset)
+
 
+def stored_companies(spark: SparkSession, root: str, store: str | None = None, symbol=None) -> DataFrame:
+    return companies.known_companies(_stored(spark, root, store, "stocks", load_company_master, symbol))
 
-def read_stocks_page(spark: SparkSession, root: str, sector=None, exchange=None, limit=None, offset=0) -> DataFrame:
-    return reads.read_stocks_page(company_master(spark, root), sector, exchange, limit, offset)
+
+def read_stocks_page(spark: SparkSession, root: str, sector=None, exchange=None, limit=None, offset=0,
+                     store: str | None = None) -> DataFrame:
+    return reads.read_stocks_page(stored_companies(spark, root, store), sector, exchange, limit, offset)
 
 
 # ------------------------------------------------------------------ quality
@@ -641,12 +693,17 @@ def build_document_catalog(spark: SparkSession, root: str, store: str | None = N
     ts = _store(spark, root, store)
     if ts is None:
         return out
-    return ts.patch("pdf_documents", out, ["symbol", "document_type", "fiscal_year", "file_name"],
-                    ["uploaded_at"], always=("object_path",), keep_first=("uploaded_at",))
+    out = materialize(out)
+    ts.patch("pdf_documents", out, ["symbol", "document_type", "fiscal_year", "file_name"],
+             ["uploaded_at"], always=("object_path",), keep_first=("uploaded_at",))
+    _loaded(ts, "pdf_documents")
+    return out
 
 
-def read_documents_page(spark: SparkSession, root: str, doc_type=None, limit=None, offset=0) -> DataFrame:
-    return reads.read_documents_page(document_catalog(spark, root), doc_type, limit, offset)
+def read_documents_page(spark: SparkSession, root: str, doc_type=None, limit=None, offset=0, symbol=None,
+                        store: str | None = None) -> DataFrame:
+    rows = _stored(spark, root, store, "pdf_documents", build_document_catalog, symbol)
+    return reads.read_documents_page(rows, doc_type, limit, offset)
 
 
 def triage_fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -734,56 +791,108 @@ def stream_document_backlog(spark: SparkSession, root: str, now=None, store: str
 
 # ------------------------------------------------------------ table reads
 
-def read_stock(spark: SparkSession, root: str, symbol: str = "TARVENIX") -> DataFrame:
-    """One company row by symbol (canonical form)."""
-    return reads.symbol_filter(company_master(spark, root), symbol)
+def read_stock(spark: SparkSession, root: str, symbol: str, store: str | None = None) -> DataFrame:
+    """One company row; an unknown ticker is an error."""
+    row = stored_companies(spark, root, store, symbol)
+    _known_or_error(row, _canonical(spark, symbol))
+    return row
+
+
+def _known_or_error(stocks: DataFrame, symbols: list[str]) -> None:
+    known = {r.symbol for r in stocks.select("symbol").collect()}
+    if unknown := [s for s in symbols if s not in known]:
+        raise ValueError(f"unknown tickers: {', '.join(unknown)}")
+
+
+def company_factsheet(spark: SparkSession, root: str, symbols: str | None = None, as_of=DEFAULT_AS_OF,
+                      store: str | None = None) -> DataFrame:
+    """One research sheet for every company, or for comma-separated tickers, of which unknown ones are an error."""
+    read = lambda name, load, at=None: _stored(spark, root, store, name, load, symbols, at)
+    stocks = stored_companies(spark, root, store, symbols)
+    if symbols is not None:
+        _known_or_error(stocks, _canonical(spark, symbols))
+    return factsheet.company_factsheet(
+        stocks, read("profit_loss", load_profit_loss, as_of), read("balance_sheet", load_balance_sheet),
+        read("cash_flow", load_cash_flow, as_of), read("quarterly_results", load_quarterly_results),
+        read("shareholding", load_shareholding), read(sec.LATEST_INDICATORS, latest_indicator_rows))
 
 
-def read_balance_sheet(spark: SparkSession, root: str, consolidated=None, limit=None, offset=0) -> DataFrame:
+def latest_indicator_rows(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Every company's newest indicators as computed, published with the indicator table."""
+    return sec.indicator_rows(load_technical_indicators(spark, root, store))[1].rows
+
+
+def refresh_watchlist(spark: SparkSession, root: str, watchlist: str | None = None, sections: str | None = None,
+                      as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """Load the chosen sections of the chosen companies, all by default, and report what loaded and what failed."""
+    codes = sec.chosen_codes(sections)
+    if watchlist is not None:
+        symbols = _canonical(spark, watchlist)
+        landed = Landing(spark, root, symbols)
+    else:
+        landed = _land(spark, root)
+        named = landed.company_pages.select("symbol").union(landed.price_bars.select("symbol")).select(canonical_symbol("symbol").alias("symbol"))
+        symbols = [r.symbol for r in named.filter("symbol is not null").distinct().collect()]
+    return sec.refresh_watchlist(landed, symbols, codes, as_of, _store(spark, root, store))
+
+
+def read_balance_sheet(spark: SparkSession, root: str, consolidated=None, limit=None, offset=0, symbol=None,
+                       store: str | None = None) -> DataFrame:
     """Per company, balance-sheet periods newest first."""
     order = [F.col("period_end").desc(), F.col("period_type"), F.col("is_consolidated")]
-    return reads.page_of(balance_sheet(spark, root), order, 20, 100, limit, offset, per_symbol=True,
-                         is_consolidated=consolidated)
+    rows = _stored(spark, root, store, "balance_sheet", load_balance_sheet, symbol)
+    return reads.page_of(rows, order, 20, 100, limit, offset, per_symbol=True, is_consolidated=consolidated)
 
 
 def read_cash_flow(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, period_type=None, consolidated=None,
-                   limit=None, offset=0) -> DataFrame:
+                   limit=None, offset=0, symbol=None, store: str | None = None) -> DataFrame:
     order = [F.col("period_end").desc(), F.col("period_type"), F.col("is_consolidated")]
-    return reads.page_of(cash_flow(spark, root, as_of), order, 20, 100, limit, offset, per_symbol=True,
-                         period_type=period_type, is_consolidated=consolidated)
+    rows = _stored(spark, root, store, "cash_flow", load_cash_flow, symbol, as_of)
+    return reads.page_of(rows, order, 20, 100, limit, offset, per_symbol=True, period_type=period_type,
+                         is_consolidated=consolidated)
 
 
-def read_quarterly_results(spark: SparkSession, root: str, consolidated=None, limit=None, offset=0) -> DataFrame:
+def read_quarterly_results(spark: SparkSession, root: str, consolidated=None, limit=None, offset=0, symbol=None,
+                           store: str | None = None) -> DataFrame:
     order = [F.col("period_end").desc(), F.col("is_consolidated")]
-    return reads.page_of(quarterly_results(spark, root), order, 20, 100, limit, offset, per_symbol=True,
-                         is_consolidated=consolidated)
+    rows = _stored(spark, root, store, "quarterly_results", load_quarterly_results, symbol)
+    return reads.page_of(rows, order, 20, 100, limit, offset, per_symbol=True, is_consolidated=consolidated)
 
 
 def read_technical_indicators(spark: SparkSession, root: str, from_date=None, to_date=None, limit=None,
-                              offset=0) -> DataFrame:
-    """Per company, indicator rows inside a date range, newest first (indicators use full history)."""
-    rows = reads.date_range(technical_indicators(spark, root), "date", from_date, to_date)
+                              offset=0, symbol=None, store: str | None = None) -> DataFrame:
+    """Per company, indicator rows inside a date range, newest first.
+
+    One company's rows come from the stored table, in its decimals; the whole market is computed over full history.
+    """
+    rows = technical_indicators(spark, root) if symbol is None else _stored(
+        spark, root, store, "technical_indicators", load_technical_indicators, symbol)
+    rows = reads.date_range(rows, "date", from_date, to_date)
     return reads.page_of(rows, [F.col("date").desc()], 252, 500, limit, offset, per_symbol=True)
 
 
-def read_shareholding(spark: SparkSession, root: str, limit=None, offset=0) -> DataFrame:
-    return reads.page_of(shareholding(spark, root), [F.col("period_end").desc()], 20, 100, limit, offset,
-                         per_symbol=True)
+def read_shareholding(spark: SparkSession, root: str, limit=None, offset=0, symbol=None, store: str | None = None) -> DataFrame:
+    rows = _stored(spark, root, store, "shareholding", load_shareholding, symbol)
+    return reads.page_of(rows, [F.col("period_end").desc()], 20, 100, limit, offset, per_symbol=True)
 
 
-def read_corporate_actions(spark: SparkSession, root: str, action_type=None, limit=None, offset=0) -> DataFrame:
+def read_corporate_actions(spark: SparkSession, root: str, action_type=None, limit=None, offset=0, symbol=None,
+                           store: str | None = None) -> DataFrame:
     order = [F.col("action_date").desc(), F.col("action_type")]
-    return reads.page_of(corporate_actions(spark, root), order, 50, 200, limit, offset, per_symbol=True,
-                         action_type=action_type)
+    rows = _stored(spark, root, store, "corporate_actions", load_corporate_actions, symbol)
+    return reads.page_of(rows, order, 50, 200, limit, offset, per_symbol=True, action_type=action_type)
 
 
-def read_growth_metrics(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, limit=None, offset=0) -> DataFrame:
-    return reads.page_of(growth_metrics(spark, root, as_of), [F.col("as_of_date").desc()], 10, 50, limit, offset,
-                         per_symbol=True)
+def read_growth_metrics(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, limit=None, offset=0, symbol=None,
+                        store: str | None = None) -> DataFrame:
+    """Per company, the growth snapshots stored so far, newest first."""
+    rows = _stored(spark, root, store, "growth_metrics", lambda s, r, store: load_growth_metrics(s, r, as_of, store), symbol)
+    return reads.page_of(rows, [F.col("as_of_date").desc()], 10, 50, limit, offset, per_symbol=True)
 
 
-def read_eps_trend(spark: SparkSession, root: str, period_code=None, limit=None, offset=0) -> DataFrame:
-    rows = market.eps_trend(_land(spark, root).eps_snapshots)
+def read_eps_trend(spark: SparkSession, root: str, period_code=None, limit=None, offset=0, symbol=None,
+                   store: str | None = None) -> DataFrame:
+    rows = _stored(spark, root, store, "eps_trend", load_eps_trend, symbol)
     order = [F.col("snapshot_date").desc(), F.col("period_code")]
     return reads.page_of(rows, order, 20, 100, limit, offset, per_symbol=True, period_code=period_code)
 
@@ -822,3 +931,56 @@ def hybrid_search(spark: SparkSession, root: str, k: int = retrieval.TOP_K) -> D
     """Fused BM25 and embedding ranking of filing passages per research query, within the query's filters."""
     t = _land(spark, root)
     return hybrid.hybrid_search(t.filing_passages, t.research_queries, k)
+
+
+# ------------------------------------------------------------------ histories
+
+def adjusted_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Every company's whole price history, adjusted for splits and dividends alike."""
+    return history.adjusted_prices(price_daily(spark, root), corporate_actions(spark, root))
+
+
+def valuation_history(spark: SparkSession, root: str) -> DataFrame:
+    """Price-earnings ratio of every company and trading day, from what was known that day."""
+    return history.valuation_history(price_daily(spark, root), st.trailing_eps(_land(spark, root).company_pages),
+                                     corporate_actions(spark, root), company_master(spark, root))
+
+
+def trend_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What following the Supertrend signal would have earned, against buying and holding."""
+    return history.trend_backtest(adjusted_prices(spark, root))
+
+
+def company_risk(spark: SparkSession, root: str, index: str = history.MARKET_INDEX) -> DataFrame:
+    """Volatility, deepest fall and sensitivity to a market index of every company."""
+    return history.company_risk(adjusted_prices(spark, root), history.index_closes(_land(spark, root).market_feed, index))
+
+
+def statement_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Every reported figure that a later page fetch restated, with old and new value."""
+    return st.restatements(_land(spark, root).company_pages)
+
+
+# ------------------------------------------------------------------ earnings calls
+
+def verify_call_extracts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Whether each extracted statement quotes its call, and which turn says it; those that do not are kept apart."""
+    t = _land(spark, root)
+    out = calls.verify_extracts(t.call_extracts, t.call_transcripts)
+    ts = _store(spark, root, store)
+    if ts is None:
+        return out
+    out = materialize(out)
+    ts.write("unquoted_extracts", out.filter("not found"))
+    return out
+
+
+def concall_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Sentences added to or removed from each company's call since the one before it."""
+    return calls.concall_diff(_land(spark, root).call_transcripts)
+
+
+def sector_themes(spark: SparkSession, root: str, min_companies: int = calls.MIN_COMPANIES) -> DataFrame:
+    """Themes raised by several companies of a sector in the same quarter."""
+    t = _land(spark, root)
+    return calls.sector_themes(t.call_extracts, t.call_transcripts, company_master(spark, root), min_companies)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tickerbook.functions.symbols import canonical_symbol
+
 S, L, I, D, B = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.BooleanType()
 TS, DT = T.TimestampType(), T.DateType()
 
@@ -48,6 +50,10 @@ SCHEMAS: dict[str, T.StructType] = {
                                ("page_start", I), ("text", S), ("embedding", T.ArrayType(T.FloatType()))),
     "research_queries": _schema(("query_id", L), ("text", S), ("embedding", T.ArrayType(T.FloatType())), ("symbol", S),
                                 ("min_year", I), ("doc_type", S)),
+    "call_transcripts": _schema(("transcript_id", L), ("symbol", S), ("quarter_end", DT), ("fetched_at", TS),
+                                ("turns", T.ArrayType(_schema(("speaker", S), ("role", S), ("text", S))))),
+    "call_extracts": _schema(("extract_id", L), ("transcript_id", L), ("extracted_at", TS),
+                             ("items", T.ArrayType(_schema(("kind", S), ("theme", S), ("sentence", S))))),
     "documents": _schema(("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_chars", L)),
     "benchmark": _schema(("item_id", L), ("text", S)),
     "conversations": _schema(("conv_id", L), ("turn", L), ("role", S), ("text", S)),
@@ -65,16 +71,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Landing:
-    """Lazy accessor for the landed tables under one root folder."""
+    """Lazy accessor for the landed tables under one root folder.
+
+    With `symbols` (canonical), tables that name companies give only those companies' rows.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, symbols: list[str] | None = None):
         self.spark = spark
         self.root = root
+        self.symbols = symbols
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
+        if name not in SCHEMAS:
+            raise AttributeError(name)
+        df = read_table(self.spark, self.root, name)
+        if self.symbols is not None and "symbol" in df.columns:
+            df = df.filter(canonical_symbol("symbol").isin(self.symbols))
+        return df
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
