@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.conftest import data_dir
-from tickerbook.llm.near_duplicates import REGISTERS, SHINGLE, near_duplicates, prob_minhash
+from tickerbook.llm.near_duplicates import REGISTERS, SHINGLE, near_duplicates, prob_minhash, without_near_duplicates
 from tickerbook.llm.shared import components
 
 SCHEMA = "doc_id long, text string"
@@ -97,3 +97,16 @@ def test_large_group_of_loosely_similar_texts(spark):
             copy[k] = f"own{i}" if rng.random() < 0.7 else f"common{k}"
         rows.append((i, " ".join(copy)))
     check(spark, rows)
+
+
+def test_rows_are_judged_by_their_own_text(spark):
+    """Different texts under one id, null ids and repeated rows, made up for the test."""
+    text = lambda k, edit="": " ".join(f"t{k}w{i}" for i in range(100)) + edit
+    rows = [(1, text(1), "a"), (2, text(1, " more"), "b"), (2, text(2), "c"), (None, text(3), "d"), (None, text(3, " more"), "e"), (None, text(4), "f"),
+            (5, text(5), "g"), (5, text(5), "g"), (6, "", "h"), (7, None, "i"), (8, text(2, " more"), "j")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, copy string")
+    kept = without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    got = sorted(r["copy"] for r in kept.collect())
+    assert got in (sorted("acdfghi"), sorted("acefghi"))
+    assert without_near_duplicates(docs.limit(0)).count() == 0

@@ -18,7 +18,6 @@ the run, which joins most of a large group at one comparison a member, and then
 in other components, so that no link between components is lost.  Documents of equal words are one
 entry throughout.
 
-
 Defined results: a null or blank text has no runs and links with nothing; a null doc_id is an id
 of its own that sorts first; rows that share a doc_id share one result, by links of any of them.
 """
@@ -26,13 +25,14 @@ of its own that sorts first; rows that share a doc_id share one result, by links
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerbook.llm.shared import components, id_or_lowest, written
+from tickerbook.llm.shared import components, folded, id_or_lowest, unfolded, written
 from tickerbook.llm.words import WORD_BASE, gram_hashes, mix, run_hashes, text_slices, word_hashes
 
 SHINGLE = 5
@@ -43,14 +43,54 @@ SLICE = 1 << 19
 PLACE = ["words", "component", "size", "left"]
 
 
+class Linked(NamedTuple):
+    """`sketches` (doc, check, words) of every row, the `first` row of each word list, and `links` (a, b) between word lists."""
+
+    sketches: DataFrame
+    first: DataFrame
+    links: DataFrame
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Every row's doc_id with component_id, the smallest doc_id reachable by links, and kept (the two are equal)."""
-    texts = docs.select(id_or_lowest("doc_id").alias("doc"), "text")
-    sketches = written(texts.mapInArrow(_sketches, "doc long, words long, bands array<long>"), "sketches")
-    first = written(sketches.where("words is not null").groupBy("words").agg(F.min("doc").alias("doc")), "distinct-texts")
-    entries = sketches.join(first, ["words", "doc"]).dropDuplicates(["words"])
+    sketches, first, links = linked_texts(docs, similarity)
+    ids = first.select("words", F.col("doc").alias("head"))
+    of_texts = links.join(ids, F.col("a") == F.col("words")).select(F.col("head").alias("a"), "b").join(ids, F.col("b") == F.col("words")).select(
+        "a", F.col("head").alias("b"))
+    copies = sketches.join(ids, "words").where("doc <> head").select(F.col("doc").alias("a"), F.col("head").alias("b"))
+    groups = components(of_texts.unionByName(copies))
+    found = docs.select("doc_id", id_or_lowest("doc_id").alias("id")).join(groups, "id", "left")
+    component = F.coalesce("component", "id")
+    null_id = F.when(component != id_or_lowest(F.lit(None)), component)
+    return found.select("doc_id", null_id.alias("component_id"), (component == F.col("id")).alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The rows of `docs`, all columns, with one row of each group of near duplicates: the one with the smallest doc_id.
+
+    Each row is judged by its own text, so different texts under one doc_id, or without any, do not fall
+    with each other.  Rows that repeat both id and text stay once.
+    """
+    sketches, _, links = linked_texts(docs, similarity)
+    rows = sketches.where("words is not null").join(components(links), F.col("words") == F.col("id"), "left").select(
+        F.coalesce("component", "words").alias("component"), F.struct("doc", "check").alias("row"))
+    best = rows.groupBy("component").agg(F.min("row").alias("best"))
+    lost = rows.join(best, "component").where("row <> best").select("row.*").distinct()
+    own = folded(docs).withColumns({"doc": id_or_lowest("doc_id"), "check": F.xxhash64("text")}).join(lost, ["doc", "check"], "left_anti")
+    copy = F.row_number().over(Window.partitionBy("doc", "check").orderBy("doc"))
+    return unfolded(own.withColumn("copy", copy).where("copy = 1"), docs.columns)
+
+
+def linked_texts(docs: DataFrame, similarity: float = SIMILARITY) -> Linked:
+    """Links between all similar word lists of `docs`."""
+    texts = docs.select(id_or_lowest("doc_id").alias("doc"), F.xxhash64("text").alias("check"), "text")
+    sketches = written(texts.mapInArrow(_sketches, "doc long, check long, words long, bands array<long>"), "sketches")
+    first = sketches.where("words is not null").groupBy("words").agg(F.min(F.struct("doc", "check")).alias("row")).select("words", "row.*")
+    first = written(first, "distinct-texts")
+    entries = sketches.join(first, ["words", "doc", "check"]).dropDuplicates(["words"])
     buckets = written(entries.select("words", F.posexplode("bands").alias("band", "key")).select("words", F.xxhash64("band", "key").alias("key")), "buckets")
-    bodies = texts.join(first, "doc").select("words", "doc", "text")
+    # An id alone does not name a text, as rows may share it.
+    bodies = texts.join(first, ["doc", "check"]).select("words", "doc", "text")
 
     heads = buckets.groupBy("key").agg(F.min("words").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = written(buckets.join(heads, "key"), "shared-buckets")
@@ -72,15 +112,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     across = _across(rare, rare.select("shingle", F.struct(*PLACE).alias("other")), similarity)
     links = links.unionByName(written(_verified(across, bodies, similarity), "text-links"))
 
-    ids = first.withColumnRenamed("doc", "head")
-    of_texts = links.join(ids, F.col("a") == F.col("words")).select(F.col("head").alias("a"), "b").join(ids, F.col("b") == F.col("words")).select(
-        "a", F.col("head").alias("b"))
-    copies = sketches.join(first.withColumnRenamed("doc", "b"), "words").where("doc <> b").select(F.col("doc").alias("a"), "b")
-    groups = components(of_texts.unionByName(copies))
-    found = docs.select("doc_id", id_or_lowest("doc_id").alias("id")).join(groups, "id", "left")
-    component = F.coalesce("component", "id")
-    null_id = F.when(component != id_or_lowest(F.lit(None)), component)
-    return found.select("doc_id", null_id.alias("component_id"), (component == F.col("id")).alias("kept"))
+    return Linked(sketches.drop("bands"), first, links)
 
 
 def _rare_shingles(entries: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
@@ -168,7 +200,7 @@ def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc, hash of its words (null: none) and one key for each band."""
+    """doc, check, hash of the text's words (null: none) and one key for each band."""
     for batch in batches:
         for row, offsets, data in text_slices(batch.column("text"), SLICE):
             shingles, text_of, whole = _shingles(data, offsets)
@@ -178,7 +210,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for k in range(BAND_SIZE):
                 keys = mix(keys + registers[:, k::BAND_SIZE])
             bands = pa.ListArray.from_arrays(pa.array(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32)), pa.array(keys.reshape(-1).view(np.int64)))
-            yield pa.RecordBatch.from_pydict({"doc": batch.column("doc").slice(row, n), "words": pa.array(whole.view(np.int64), mask=whole == 0), "bands": bands})
+            yield pa.RecordBatch.from_pydict({"doc": batch.column("doc").slice(row, n), "check": batch.column("check").slice(row, n), "words": pa.array(whole.view(np.int64), mask=whole == 0), "bands": bands})
 
 
 def prob_minhash(shingles: np.ndarray, text_of: np.ndarray, texts: int) -> np.ndarray:
