@@ -25,8 +25,7 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest doc_id."""
-    dropped = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return near_duplicates.without_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
