@@ -6,7 +6,7 @@
 - `cell`     statement table cells (section, row_idx, label, col_idx, header, raw)
 - `growth`   compounded-growth blocks (label = heading, header = horizon, raw)
 - `profile`  name, sector levels and market capitalisation (label = field)
-- `anchor`   every link of the documents section (col_idx = link_idx)
+- `anchor`   every link of the documents section (col_idx counts all, row_idx those outside the call list)
 - `concall`  call list items (row_idx = item_idx, label = period, href)
 
 Everything after the pass (filtering, numbering, joins, parsing numbers and
@@ -27,6 +27,7 @@ from tickerbook.sources.html import parse
 STATEMENT_SECTIONS = ["quarters", "profit-loss", "balance-sheet", "cash-flow", "shareholding"]
 PEER_LEVELS = {"Broad Sector": "broad_sector", "Sector": "sector", "Broad Industry": "broad_industry",
                "Industry": "industry"}
+PAGES_AT_ONCE = 32
 SITE_BASE = "https://fundamentals.example.com"
 
 FACT_SCHEMA = T.StructType([
@@ -131,13 +132,15 @@ def _document_facts(root):
     if docs is None:
         return
     is_concalls = (lambda e: "concalls" in e.classes)
-    link_idx = 0
+    link_idx = outside = 0
     for a in docs.find_all("a"):
         if "href" not in a.attrs:
             continue
-        yield {"kind": "anchor", "col_idx": link_idx, "title": _anchor_title(a), "href": a.get("href"),
-               "in_concalls": ("concalls" in a.classes) or a.has_ancestor(is_concalls, stop=docs.parent)}
+        inside = ("concalls" in a.classes) or a.has_ancestor(is_concalls, stop=docs.parent)
+        yield {"kind": "anchor", "col_idx": link_idx, "row_idx": None if inside else outside, "title": _anchor_title(a),
+               "href": a.get("href"), "in_concalls": inside}
         link_idx += 1
+        outside += not inside
     item_idx = 0
     for box in docs.find_all(cls="concalls"):
         for li in box.find_all("li"):
@@ -181,30 +184,25 @@ def page_facts(pages: DataFrame, kinds=("cell", "growth", "profile", "document")
 
     def run(batches):
         for pdf in batches:
-            rows = []
-            for pid, html in zip(pdf["page_id"].tolist(), pdf["html"].tolist()):
-                for fact in facts_of_page(html, kinds):
-                    fact["page_id"] = pid
-                    rows.append(fact)
-            out = pd.DataFrame(rows, columns=_FIELDS, dtype=object)
-            out["page_id"] = out["page_id"].astype("int64")
-            yield out
+            # A few pages at a time, so that a task never holds the facts of a whole batch.
+            for at in range(0, len(pdf), PAGES_AT_ONCE):
+                part = pdf.iloc[at:at + PAGES_AT_ONCE]
+                rows = [fact | {"page_id": pid} for pid, html in zip(part["page_id"].tolist(), part["html"].tolist())
+                        for fact in facts_of_page(html, kinds)]
+                out = pd.DataFrame(rows, columns=_FIELDS, dtype=object)
+                out["page_id"] = out["page_id"].astype("int64")
+                yield out
 
     ok = pages.filter((F.col("status") == 200) & F.col("html").isNotNull()).select("page_id", "html")
     return spread(ok).mapInPandas(run, FACT_SCHEMA)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's task slots when the scan yields fewer partitions.
+def spread(pages: DataFrame) -> DataFrame:
+    """Deal pages out evenly over tasks.
 
-    Parsing is CPU-bound Python, so a landing table stored as one or two large
-    files would otherwise be parsed by one or two tasks; a table already split
-    into at least as many partitions as task slots is left as it is (no shuffle).
+    Parsing takes far longer than moving a page, and a landed file can hold very many of them.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    return pages.repartition(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), "page_id")
 
 
 # ------------------------------------------------------------------ extractors
