@@ -13,9 +13,13 @@ from tests.llm.test_tokens import ODD, SCHEMA, stored
 from tickerbook.llm.rank_bpe import PATTERN, encode_and_decode
 
 
+LETTERS = np.random.default_rng(5)
+LONG_WORDS = [(20 + i, "".join(LETTERS.choice(list(letters), n))) for i, (letters, n) in enumerate([("y", 50_000), ("acgt", 50_000), ("etaoinshr", 4_000), ("é好a", 300)])]
+
+
 @pytest.mark.parametrize("name", [None, "odd", "sf0.01"])
 def test_same_ids_as_the_library_and_exact_round_trip(spark, name):
-    rows = stored(spark, name) if name else ODD + [(10, "y" * 300)]
+    rows = stored(spark, name) if name else ODD + [(10, "y" * 300)] + LONG_WORDS
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})

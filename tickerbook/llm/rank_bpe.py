@@ -2,12 +2,15 @@
 
 Encoding: a recursive query holds one row for each position of each word's tokens.  A step
 joins neighbouring rows with the merge table and contracts the word's leftmost pair of minimum
-rank; words without such a pair are done.  Decoding: ids are joined with the vocabulary and
-their bytes gathered by an ordered aggregation.  Both run on words not met before only; see
-`encoding` for how texts are cut and results kept.
+rank; words without such a pair are done.  That keeps the rows of every step, so for words of more
+than `LONG` bytes a second query keeps only the current tokens, and a step contracts the pair of
+minimum rank wherever it occurs.  In a trained rank file no merge brings forth a pair of lower
+rank, so both ways give the same ids.  Decoding: ids are joined with the vocabulary and their bytes
+gathered by an ordered aggregation.  All of this runs on words not met before only; see `encoding`
+for how texts are cut and results kept.
 
 Defined results: a null text is empty and has no ids; every row returns once, repeated ids
-included; extra columns are ignored.  One word of n bytes takes up to n steps.
+included; extra columns are ignored.  A long word takes one step for each different rank it contracts.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from tickerbook.llm.words import text_slices
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED = 1_000_000
+LONG = 64
 
 #: `best` packs a pair's rank, the place of its left token, and that token's length, so min() finds the pair to contract.
 CONTRACT = """
@@ -42,7 +46,27 @@ WITH RECURSIVE step AS (
           GROUP BY l.word)) chosen ON chosen.word = step.word
   JOIN vocabulary ON id = rank
   WHERE spot <> place + left_len)
-SELECT word, token FROM step JOIN (SELECT word, max(i) AS i FROM step GROUP BY word) USING (word, i) ORDER BY spot
+SELECT spot, word, token FROM step JOIN (SELECT word, max(i) AS i FROM step GROUP BY word) USING (word, i) ORDER BY spot
+"""
+#: `turn` numbers a run of overlapping pairs, as in aaaa; every other one is contracted, from the left.  Length 0 marks a token
+#: taken in.  A step sees only rows that the last one changed, so `i` changes in all rows of words still at work.
+CONTRACT_LONG = """
+WITH RECURSIVE step(spot, i, word, len, token) USING KEY (spot) AS (
+  SELECT spot, 0, word, len, token FROM letters
+  UNION
+  (WITH live AS (SELECT * FROM step WHERE len > 0),
+  pairs AS (
+    SELECT l.word, l.spot, l.len, l.token = r.token AS twin, best >> 40 AS rank
+    FROM live l JOIN live r ON r.spot = l.spot + l.len JOIN merges ON pair = l.token * 4294967296 + r.token),
+  least AS (SELECT word, min(rank) AS rank FROM pairs GROUP BY word),
+  found AS (SELECT * FROM pairs JOIN least USING (word, rank)),
+  twins AS (SELECT *, row_number() OVER (PARTITION BY word ORDER BY spot) AS n FROM found WHERE twin),
+  turns AS (SELECT *, row_number() OVER (PARTITION BY word, spot - n * len ORDER BY spot) AS turn FROM twins),
+  chosen AS (SELECT spot, len, rank FROM found WHERE NOT twin UNION ALL SELECT spot, len, rank FROM turns WHERE turn % 2 = 1),
+  changes AS (SELECT spot, whole AS len, rank AS token FROM chosen JOIN vocabulary ON id = rank UNION ALL SELECT spot + len, 0, 0 FROM chosen)
+  SELECT live.spot, i + 1, live.word, coalesce(changes.len, live.len), coalesce(changes.token, live.token)
+  FROM live JOIN least USING (word) LEFT JOIN changes USING (spot)))
+SELECT spot, word, token FROM step WHERE len > 0 ORDER BY spot
 """
 GATHER = "SELECT string_agg(bytes, '' ORDER BY spot) AS text FROM ids JOIN vocabulary USING (id) GROUP BY run ORDER BY run"
 
@@ -83,14 +107,21 @@ class RankBpe:
         word = np.repeat(np.arange(len(words)), size)
         data = np.frombuffer(b"".join(words), np.uint8)
         letters = pa.table({"word": word, "spot": np.arange(len(data)) + word, "len": np.ones(len(data), np.int64), "token": self.letter[data]})
-        self.db.register("letters", letters)
-        done = self.db.execute(CONTRACT).fetchnumpy()
-        self.db.unregister("letters")
-        count = np.bincount(np.asarray(done["word"]), minlength=len(words))
+        is_long = size[word] > LONG
+        done = self._contract(CONTRACT, letters.filter(pa.array(~is_long)))
+        if is_long.any():
+            done = pa.concat_tables([done, self._contract(CONTRACT_LONG, letters.filter(pa.array(is_long)))]).sort_by("spot")
+        count = np.bincount(done["word"].to_numpy(), minlength=len(words))
         found = np.array(found)
-        ids, each = gathered(np.asarray(done["token"]), (np.cumsum(count) - count)[found], count[found])
+        ids, each = gathered(done["token"].to_numpy(), (np.cumsum(count) - count)[found], count[found])
         return ids, np.add.reduceat(each, np.cumsum(matches) - matches)
 
+    def _contract(self, query: str, letters: pa.Table) -> pa.Table:
+        self.db.register("letters", letters)
+        tokens = self.db.sql(query).to_arrow_table()
+        self.db.unregister("letters")
+        return tokens
+
     def _decode(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         self.db.register("ids", pa.table({"run": np.repeat(np.arange(len(lengths)), lengths), "spot": np.arange(len(ids)), "id": ids.astype(np.int64)}))
         texts = [t.encode("latin-1") for t, in self.db.execute(GATHER).fetchall()]
