@@ -12,7 +12,7 @@ import pandas as pd
 
 LANDED = ["price_bars", "company_pages", "schedule_payloads", "action_feed", "search_hits", "site_pages",
           "fetch_attempts", "run_outcomes", "eps_snapshots", "earnings_reports", "market_feed", "macro_payloads",
-          "documents", "benchmark", "conversations", "embeddings"]
+          "documents", "benchmark", "conversations", "embeddings", "filing_passages"]
 
 
 def duck(root: str, sql: str) -> pd.DataFrame:

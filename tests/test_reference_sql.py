@@ -60,6 +60,8 @@ CASES = [
     ("ids", q.extract_company_ids, "company_ids", ["page_id", "company_id", "statement_id"], ["page_id"]),
     ("turns", q.chunk_transcripts, "transcript_chunks",
      ["conv_id", "chunk_idx", "speaker", "first_turn", "last_turn", "text"], ["conv_id", "chunk_idx"]),
+    ("novelty", q.report_novelty, "report_novelty",
+     ["passage_id", "symbol", "fiscal_year", "previous_year", "similarity", "closest_id"], ["passage_id"]),
 ]
 
 

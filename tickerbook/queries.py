@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tickerbook.functions.symbols import canonical_symbol, split_watchlist
 from tickerbook.operators import indicators as ind
-from tickerbook.plans import calls, companies, documents, factsheet, history, hybrid, macro, market, quality, reads, research, retrieval
+from tickerbook.plans import calls, companies, documents, factsheet, history, hybrid, macro, market, novelty, quality, reads, research, retrieval
 from tickerbook.plans import sections as sec
 from tickerbook.plans import statements as st
 from tickerbook.plans.store import TableStore, store_for
@@ -785,7 +785,7 @@ def stream_run_status(spark: SparkSession, root: str, store: str | None = None,
 
 def stream_document_backlog(spark: SparkSession, root: str, now=None, store: str | None = None,
                             max_files: int | None = None) -> DataFrame:
-    from tickerbook.streaming.runs import stream_document_backlog as run
+    from tickerbook.streaming.backlog import stream_document_backlog as run
     return run(spark, root, _stream_store(spark, root, store, "document_backlog"), now, max_files)
 
 
@@ -933,6 +933,11 @@ def hybrid_search(spark: SparkSession, root: str, k: int = retrieval.TOP_K) -> D
     return hybrid.hybrid_search(t.filing_passages, t.research_queries, k)
 
 
+def report_novelty(spark: SparkSession, root: str) -> DataFrame:
+    """How close each passage of an annual report comes to the company's report before it."""
+    return novelty.report_novelty(_land(spark, root).filing_passages)
+
+
 # ------------------------------------------------------------------ histories
 
 def adjusted_prices(spark: SparkSession, root: str) -> DataFrame:
