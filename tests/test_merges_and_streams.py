@@ -108,6 +108,30 @@ def test_backlog_stream_equals_batch(spark, tiny):
     assert_same(streamed, q.advance_retry_backlog(spark, tiny, now=now).toPandas(), cols, ["symbol", "url"])
 
 
+def test_backlog_stream_takes_late_attempts_and_restarts(spark, tmp_path):
+    import pandas as pd
+
+    from tickerbook.plans import documents
+    from tickerbook.sources.landing import Landing
+    from tickerbook.streaming.backlog import stream_document_backlog
+    # Made-up attempts: c's first attempt lands last and takes it off the backlog; a's retries land out of order.
+    slow = "https://slowhost.example.in/"
+    rows = [(3, "ABC", slow + "a", False, False, 9_000), (1, "ABC", slow + "a", False, False, 1_000), (5, "ABC", slow + "c", False, False, 8_000),
+            (2, "ABC", slow + "a", False, False, 4_700), (6, "XYZ", slow + "d", False, False, 2_000), (7, "XYZ", slow + "d", True, True, 6_000),
+            (4, "ABC", slow + "c", True, True, 500), (8, "ABC", slow + "a", True, False, 13_000), (3, "ABC", slow + "a", False, False, 9_000)]
+    attempts = pd.DataFrame(rows, columns=["attempt_id", "symbol", "url", "stored", "catalogued", "attempt_epoch"]).assign(doc_type="concall")
+    folder = tmp_path / "landing" / "fetch_attempts.parquet"
+    folder.mkdir(parents=True)
+    ts, cols = TableStore(spark, str(tmp_path / "store")), ["symbol", "url", "state", "failure_epoch", "retries", "due"]
+    for i in range(3):
+        attempts[3 * i:3 * i + 3].to_parquet(folder / f"part-{i}.parquet", index=False)
+        landed = Landing(spark, str(tmp_path / "landing")).fetch_attempts.dropDuplicates(["attempt_id"])
+        for _ in range(2):
+            got = stream_document_backlog(spark, str(tmp_path / "landing"), ts, max_files=1)
+            assert_same(got, documents.advance_retry_backlog(landed).toPandas(), cols, ["symbol", "url"])
+    assert [(r.url[-1], r.state, r.retries) for r in got.orderBy("url").collect()] == [("a", "hard_failed", 3), ("d", "succeeded", 1)]
+
+
 def test_price_stream_in_several_batches_equals_batch(spark, tiny, tmp_path):
     import pandas as pd
 
