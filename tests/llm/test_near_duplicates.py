@@ -99,6 +99,15 @@ def test_large_group_of_loosely_similar_texts(spark):
     check(spark, rows)
 
 
+def test_texts_that_repeat_half_of_another(spark):
+    """Repetition leaves the sets of runs nearly equal, so every such pair is a link."""
+    rows = []
+    for i in range(300):
+        words = [f"t{i}w{k}" for k in range(120)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words + words[:60] * 100))]
+    check(spark, rows)
+
+
 def test_rows_are_judged_by_their_own_text(spark):
     """Different texts under one id, null ids and repeated rows, made up for the test."""
     text = lambda k, edit="": " ".join(f"t{k}w{i}" for i in range(100)) + edit

@@ -7,11 +7,10 @@ documents agree in a register with the probability of their probability Jaccard
 runs advance arrival by arrival, and a run stops once its time is past every register's.
 
 Bands of equal registers name candidates, and a link needs a Jaccard similarity of `SIMILARITY`
-between the exact sets of runs.  Candidates thus depend on the weighted similarity, links on the
-plain one.  By calculation about 0.01 % of pairs at a weighted similarity of 0.8 share no band, but
-about 5 % at 0.65, which is where two documents of nearly equal sets stand if one of them repeats
-half of its text 100 times.  In each bucket every document is compared with the bucket's first,
-so a large group costs one comparison a member.  Documents that still share a bucket with another
+between the exact sets of runs.  As that ignores repetition, a document that repeats runs has a
+second signature in which each of its runs weighs 1, and meets others by either.  By calculation
+about 0.01 % of pairs at a similarity of 0.8 share no band.  In each bucket every document is
+compared with the bucket's first, so a large group costs one comparison a member.  Documents that still share a bucket with another
 component are then joined on their rarest runs (prefix filter): two sets as similar as that must
 share one of them, early enough in both.  Each is first compared with the most typical holder of
 the run, which joins most of a large group at one comparison a member, and then with those still
@@ -88,7 +87,7 @@ def linked_texts(docs: DataFrame, similarity: float = SIMILARITY) -> Linked:
     first = sketches.where("words is not null").groupBy("words").agg(F.min(F.struct("doc", "check")).alias("row")).select("words", "row.*")
     first = written(first, "distinct-texts")
     entries = sketches.join(first, ["words", "doc", "check"]).dropDuplicates(["words"])
-    buckets = written(entries.select("words", F.posexplode("bands").alias("band", "key")).select("words", F.xxhash64("band", "key").alias("key")), "buckets")
+    buckets = written(entries.select("words", F.explode("bands").alias("key")), "buckets")
     # An id alone does not name a text, as rows may share it.
     bodies = texts.join(first, ["doc", "check"]).select("words", "doc", "text")
 
@@ -200,26 +199,43 @@ def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc, check, hash of the text's words (null: none) and one key for each band."""
+    """doc, check, hash of the text's words (null: none) and one key for each band, two where repeated runs change it."""
     for batch in batches:
         for row, offsets, data in text_slices(batch.column("text"), SLICE):
             shingles, text_of, whole = _shingles(data, offsets)
             n = len(offsets) - 1
-            registers = prob_minhash(shingles, text_of, n)
-            keys = np.zeros((n, BANDS), np.uint64)
-            for k in range(BAND_SIZE):
-                keys = mix(keys + registers[:, k::BAND_SIZE])
-            bands = pa.ListArray.from_arrays(pa.array(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32)), pa.array(keys.reshape(-1).view(np.int64)))
+            runs, of, uses = _counted(shingles, text_of)
+            repeats = np.zeros(n, bool)
+            repeats[of[uses > 1]] = True
+            weighted = _band_keys(prob_minhash(shingles, text_of, n))
+            plain = weighted.copy()
+            inside = repeats[of]
+            plain[repeats] = _band_keys(prob_minhash(runs[inside], (np.cumsum(repeats) - 1)[of[inside]], int(repeats.sum())))
+            own = np.c_[np.ones_like(weighted, bool), plain != weighted]
+            bands = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(own.sum(1))].astype(np.int32)), pa.array(np.c_[weighted, plain][own].view(np.int64)))
             yield pa.RecordBatch.from_pydict({"doc": batch.column("doc").slice(row, n), "check": batch.column("check").slice(row, n), "words": pa.array(whole.view(np.int64), mask=whole == 0), "bands": bands})
 
 
-def prob_minhash(shingles: np.ndarray, text_of: np.ndarray, texts: int) -> np.ndarray:
-    """Registers (texts x REGISTERS): the shingle whose arrival comes first in each."""
+def _band_keys(registers: np.ndarray) -> np.ndarray:
+    """One key for each text and band; bands have keys of their own."""
+    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(registers), 1))
+    for k in range(BAND_SIZE):
+        keys = mix(keys + registers[:, k::BAND_SIZE])
+    return keys
+
+
+def _counted(shingles: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every text's different shingles, the text of each, and how often it occurs there."""
     order = np.lexsort((shingles, text_of))
     shingles, text_of = shingles[order], text_of[order]
     begins = np.flatnonzero(np.r_[True, (shingles[1:] != shingles[:-1]) | (text_of[1:] != text_of[:-1])]) if len(shingles) else np.zeros(0, np.int64)
-    weight = 1 + np.log(np.diff(np.r_[begins, len(shingles)]))
-    shingles, text_of = shingles[begins], text_of[begins]
+    return shingles[begins], text_of[begins], np.diff(np.r_[begins, len(shingles)])
+
+
+def prob_minhash(shingles: np.ndarray, text_of: np.ndarray, texts: int) -> np.ndarray:
+    """Registers (texts x REGISTERS): the shingle whose arrival comes first in each."""
+    shingles, text_of, uses = _counted(shingles, text_of)
+    weight = 1 + np.log(uses)
     earliest = np.full(texts * REGISTERS, np.inf)
     winner = np.zeros(texts * REGISTERS, np.uint64)
     time, state = np.zeros(len(shingles)), shingles
