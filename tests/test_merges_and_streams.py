@@ -9,7 +9,7 @@ from tickerbook.operators import merges
 from tickerbook.plans import quality
 from tickerbook.plans.sections import ITEM_KEY
 from tickerbook.plans.statements import ITEM_TABLES, KEY
-from tickerbook.plans.store import TableStore
+from tickerbook.plans.store import PARTS, TableStore, part_of
 from tickerbook.streaming.runs import latest_run_status
 
 from .compare import assert_same
@@ -42,6 +42,10 @@ def test_append_on_change_watches_one_column(spark):
     assert again.count() == 2
 
 
+def _part(spark, company):
+    return f"part={spark.range(1).select(part_of(F.lit(company))).first()[0]}"
+
+
 def test_a_merge_rewrites_only_the_companies_of_its_batch(spark, tmp_path):
     ts = TableStore(spark, str(tmp_path))
     rows = lambda *r: spark.createDataFrame(r, "symbol string, k int, v int")
@@ -50,7 +54,8 @@ def test_a_merge_rewrites_only_the_companies_of_its_batch(spark, tmp_path):
     before = files()
     ts.overwrite("t", rows(("A", 2, None), ("A", 3, 30)), ["symbol", "k"])
     after = files()
-    assert {f for f in before if "of-A" not in str(f)} <= set(after) and not {f for f in before if "of-A" in str(f)} & set(after)
+    own = {f for f in before if f.parent.name == _part(spark, "A")}
+    assert own and set(before) - own and set(before) - own <= set(after) and not own & set(after)
     want = {("A", 1, 1), ("A", 2, None), ("A", 3, 30), ("0012", 1, 3), (None, 1, 4)}
     assert {tuple(r) for r in ts.read("t").collect()} == want
     for _ in range(2):  # a replayed batch changes nothing
@@ -63,6 +68,19 @@ def test_a_merge_rewrites_only_the_companies_of_its_batch(spark, tmp_path):
     assert ts.read("absent") is None
 
 
+def test_folders_do_not_grow_with_the_number_of_companies(spark, tmp_path):
+    ts = TableStore(spark, str(tmp_path))
+    many = spark.range(3000).select(F.concat(F.lit("C"), "id").alias("symbol"), F.lit(1).alias("k"), F.col("id").alias("v"))
+    ts.overwrite("t", many, ["symbol", "k"])
+    ts.overwrite("t", many.filter("v < 1000").withColumn("v", -F.col("v")), ["symbol", "k"])
+    assert len(list((tmp_path / "t").glob("part=*"))) <= PARTS
+    assert ts.read("t").agg(F.count("*"), F.sum("v")).first() == (3000, sum(range(1000, 3000)) - sum(range(1000)))
+    some = many.filter("v % 2 = 0").select("symbol")
+    assert ts.read("t", some).count() == 1500 and ts.read("t", ["C7", "C8"]).count() == 2
+    ts.replace("t", many.filter("v = 4"), some)
+    assert ts.read("t").count() == 1501 and ts.read("t", ["C4"]).first().v == 4
+
+
 def test_a_replayed_stream_batch_is_kept_once(spark, tmp_path):
     ts = TableStore(spark, str(tmp_path))
     batch = spark.createDataFrame([(" a.ns", 1), ("A", 2), ("B", 3)], "symbol string, v int")

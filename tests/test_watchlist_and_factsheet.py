@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickerbook import queries as q
 from tickerbook.plans import statements as st
+from tickerbook.plans.store import part_of
 
 from .compare import assert_same
 
@@ -17,6 +19,10 @@ def _files(folder):
     return {f: f.stat().st_mtime_ns for f in Path(folder).rglob("part-*.parquet")}
 
 
+def _part(spark, company):
+    return spark.range(1).select(part_of(F.lit(company))).first()[0]
+
+
 def _symbols(spark, root):
     return [r.symbol for r in q.company_master(spark, root).orderBy("symbol").collect()]
 
@@ -30,7 +36,7 @@ def test_refresh_touches_only_the_watchlist(spark, tiny, tmp_path):
     after = _files(tmp_path)
     assert {(r.symbol, r.section, r.ok, r.status) for r in report} == {(one, s, True, "success") for s in ("sm", "pl", "pr")}
     touched = {(f.parts[-3], f.parts[-2]) for f in set(before) ^ set(after)} - {("etl_run_log",)}
-    assert {part for _, part in touched if part.startswith("part=")} == {f"part=of-{one}"}
+    assert {part for _, part in touched if part.startswith("part=")} == {f"part={_part(spark, one)}"}
     assert {table for table, part in touched if part.startswith("part=")} == {"stocks", "profit_loss", "profit_loss_items", "price_daily"}
     counts = q.profit_loss(spark, tiny).groupBy("symbol").count().toPandas().set_index("symbol")["count"]
     assert next(r.n_rows for r in report if r.section == "pl") == counts[one]
@@ -85,7 +91,7 @@ def test_reads_of_one_company_scan_only_its_files(spark, tiny, tmp_path, capsys)
         assert page.first().total == whole(spark, tiny).filter(F.col("symbol") == one).count()
         page.explain("formatted")
         plan = capsys.readouterr().out
-        assert f"PartitionFilters: [isnotnull(part" in plan and f"of-{one}" in plan
+        assert re.search(rf"PartitionFilters: \[isnotnull\(part#\d+\), \(part#\d+ = {_part(spark, one)}\)\]", plan)
         assert "MapInPandas" not in plan and "company_pages" not in plan
 
 
