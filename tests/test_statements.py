@@ -397,3 +397,16 @@ def test_backfill_capex_from_items(spark, request, which):
         rep = None if r.capex_reported is None else float(r.capex_reported)
         want = rep if rep is not None else item
         assert (r.capex is None and want is None) or math.isclose(float(r.capex), want)
+
+
+def test_pivot_stays_dealt_over_tasks_and_knows_blank_aliases(spark):
+    # Made-up cells: Sales is blank in March and has no cell in June, Revenue has both.
+    cells = spark.createDataFrame(
+        [(1, "A", True, 0, "Sales", "Mar 2024", "", 0), (1, "A", True, 0, "Revenue", "Mar 2024", "5", 0),
+         (1, "A", True, 0, "Revenue", "Jun 2024", "7", 1), (2, "B", True, 0, "Revenue", "Jun 2024", "9", 0),
+         (3, "C", True, 0, "Sales", "no period", "1", 0), (3, "C", True, 0, "Revenue", "Jun 2024", "8", 1)],
+        "page_id long, symbol string, is_consolidated boolean, fetched_at long, label string, header string, raw string, col_idx int")
+    for rule, want in (("first_present", [None, None, 9, None]), ("last_present", [5, 7, 9, 8])):
+        wide = st.pivot_measures(cells, st.PROFIT_LOSS_MEASURES, "quarters", None, rule)
+        assert [r.sales for r in wide.orderBy("page_id", "period_end").collect()] == want
+        assert wide.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
