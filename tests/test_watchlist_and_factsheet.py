@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickerbook import queries as q
 from tickerbook.plans import statements as st
 from tickerbook.plans.store import part_of
+from tickerbook.sources import pages
 
 from .compare import assert_same
 
@@ -83,6 +84,14 @@ def test_factsheet(spark, tiny, tmp_path):
         q.company_factsheet(spark, tiny, f"nosuch, {one}, NEITHER.BO", store=store)
 
 
+@pytest.mark.parametrize("load", [q.company_factsheet, q.load_quarterly_results, q.load_balance_sheet])
+def test_pages_are_parsed_once(spark, tiny, tmp_path, monkeypatch, load):
+    passes, parse = [], pages.page_facts
+    monkeypatch.setattr(pages, "page_facts", lambda *args: passes.append(args) or parse(*args))
+    assert load(spark, tiny, store=str(tmp_path)).count() > 0
+    assert len(passes) == 1
+
+
 def test_reads_of_one_company_scan_only_its_files(spark, tiny, tmp_path, capsys):
     store, one = str(tmp_path), _symbols(spark, tiny)[0]
     for read, whole in ((q.read_cash_flow, q.cash_flow), (q.read_price_window, q.price_daily), (q.read_statement_latest, q.profit_loss)):
