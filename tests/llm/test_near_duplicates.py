@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tickerbook.llm.near_duplicates import REGISTERS, SHINGLE, near_duplicates, prob_minhash, without_near_duplicates
-from tickerbook.llm.shared import components
+from tickerbook.llm.shared import components, written
 
 SCHEMA = "doc_id long, text string"
 LOWEST = -(1 << 63)
@@ -119,3 +119,18 @@ def test_rows_are_judged_by_their_own_text(spark):
     got = sorted(r["copy"] for r in kept.collect())
     assert got in (sorted("acdfghi"), sorted("acefghi"))
     assert without_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_only_texts_that_may_be_similar_are_compared(spark, monkeypatch):
+    kept = {}
+
+    def keep(df, name):
+        kept[name] = written(df, name)
+        return kept[name]
+    monkeypatch.setattr("tickerbook.llm.near_duplicates.written", keep)
+    # Made-up texts: two that differ in their last word, and twenty that share no word with any other.
+    twins = [(i, " ".join(f"w{k}" for k in range(200)) + f" end{i}") for i in range(2)]
+    others = [(i, " ".join(f"t{i}x{k}" for k in range(50))) for i in range(2, 22)]
+    docs = spark.createDataFrame(twins + others, SCHEMA)
+    assert without_near_duplicates(docs).count() == 21
+    assert {r.text for r in kept["compared-texts"].collect()} == {text for _, text in twins}

@@ -88,11 +88,13 @@ def linked_texts(docs: DataFrame, similarity: float = SIMILARITY) -> Linked:
     first = written(first, "distinct-texts")
     entries = sketches.join(first, ["words", "doc", "check"]).dropDuplicates(["words"])
     buckets = written(entries.select("words", F.explode("bands").alias("key")), "buckets")
-    # An id alone does not name a text, as rows may share it.
-    bodies = texts.join(first, ["doc", "check"]).select("words", "doc", "text")
 
     heads = buckets.groupBy("key").agg(F.min("words").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = written(buckets.join(heads, "key"), "shared-buckets")
+    # Only texts that share a bucket are ever compared; all comparisons read them from here instead of going through every text.
+    # An id alone does not name a text, as rows may share it.
+    compared = first.join(members.select("words").distinct(), "words")
+    bodies = written(texts.join(compared, ["doc", "check"]).select("words", "text"), "compared-texts")
     pairs = members.where("words <> a").select("a", F.col("words").alias("b")).distinct()
     links = written(_verified(pairs, bodies, similarity), "text-links")
 
