@@ -114,3 +114,19 @@ def test_worked_bars_with_small_parameters(spark):
     assert [r.obv for r in rolled] == [0.0, 200.0, 200.0, -200.0]
     vwap = [r.vwap_2 for r in rolled]
     assert vwap[0] is None and all(math.isclose(a, b, abs_tol=1e-4) for a, b in zip(vwap[1:], [10.6667, 11.0, 10.0476]))
+
+
+def test_trailing_windows_follow_their_definitions():
+    x = np.array([4.0, 1.0, 7.0, np.nan, 2.0, 9.0, 5.0, 5.0])
+    for i, (total, spread) in enumerate(zip(ind.trailing_sum(x, 3), ind.trailing_deviation(x, 3))):
+        days = x[max(i - 2, 0):i + 1]
+        if len(days) < 3 or np.isnan(days).any():
+            assert math.isnan(total) and math.isnan(spread)
+        else:
+            assert math.isclose(total, days.sum()) and math.isclose(spread, days.std(ddof=1))
+
+
+def test_no_day_goes_through_its_whole_window_again(spark, tiny, capsys):
+    q.technical_indicators(spark, tiny).explain()
+    plan = capsys.readouterr().out
+    assert "FlatMapGroupsInPandas" in plan and "Window" not in plan
