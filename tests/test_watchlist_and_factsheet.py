@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import re
+import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tickerbook import queries as q
+from tickerbook.plans import sections
 from tickerbook.plans import statements as st
 from tickerbook.plans.store import part_of
 from tickerbook.sources import pages
@@ -110,3 +114,32 @@ def test_stored_reads_equal_computed_rows(spark, tiny, tmp_path):
     key = ["symbol", "period_end", "period_type", "is_consolidated", "parent_label", "item_label"]
     assert_same(items, want.toPandas(), key + ["value", "sort_order"], key)
     assert q.read_stocks_page(spark, tiny, store=str(tmp_path)).count() == len(_symbols(spark, tiny))
+
+
+def test_sections_load_side_by_side_after_the_company_table(spark):
+    companies_there, both_at_work = threading.Event(), threading.Barrier(2, timeout=30)
+
+    def load(code):
+        if code == "sm":
+            companies_there.set()
+        else:
+            assert companies_there.is_set()
+            both_at_work.wait()  # passes only while the other section is at work too
+        return code
+
+    assert sections.side_by_side(spark, ["sm", "pl", "ca"], load) == ["sm", "pl", "ca"]
+
+
+def test_sections_at_work_together_compute_what_they_share_once():
+    computed = []
+
+    class Jobs:
+        @sections.shared
+        def cells(self):
+            time.sleep(0.2)
+            computed.append(self)
+            return len(computed)
+
+    jobs = Jobs()
+    with ThreadPoolExecutor(4) as pool:
+        assert list(pool.map(lambda _: jobs.cells, range(4))) == [1] * 4
